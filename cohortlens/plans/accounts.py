@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..functions.calendar import lag_days
 from ..functions.columns import require_columns
 from ..operators import cleaning, users
+from ..models.store import input_fingerprint
 from ..session import work_path
 from ..sources import tables
 from .common import RECORD_PARTITIONING, cleaned_accounts, first_users
@@ -39,11 +40,16 @@ def account_load_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.load_validation(tables.card_months(spark, data_dir))
 
 
+def clean_output_dir(spark: SparkSession, data_dir: str) -> str:
+    """Where the cleaning job writes the table and statistics for these inputs."""
+    return work_path(spark, "clean_accounts", input_fingerprint(spark, data_dir, [tables.ACCOUNT_TABLE]))
+
+
 def clean_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the account-months, write them and their statistics, return the table."""
     raw = tables.card_months(spark, data_dir)
     require_columns(raw, REQUIRED_ACCOUNT_COLUMNS, "clean_accounts")
-    out_dir = out_dir or work_path(spark, "clean_accounts")
+    out_dir = out_dir or clean_output_dir(spark, data_dir)
     dedup = cleaning.drop_repeated_rows(raw, RECORD_PARTITIONING)
     stats = cleaning.fit_cleaning_stats(raw, dedup)
     stats.save(spark, f"{out_dir}/stats")
@@ -54,7 +60,7 @@ def clean_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def cleaning_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Counts per cleaning rule, written next to the cleaned table."""
     raw = tables.card_months(spark, data_dir)
-    out_dir = out_dir or work_path(spark, "clean_accounts")
+    out_dir = out_dir or clean_output_dir(spark, data_dir)
     dedup = cleaning.drop_repeated_rows(raw, RECORD_PARTITIONING)
     stats = cleaning.fit_cleaning_stats(raw, dedup)
     report = cleaning.cleaning_report(raw, stats, dedup)
