@@ -2,7 +2,7 @@
 
 import pytest
 
-from cohortlens.plans import accounts, jobs, partner_scores, policy, reports, upserts
+from cohortlens.plans import accounts, jobs, models, partner_scores, policy, reports, upserts
 from cohortlens.plans.reference_sql import reference_names, reference_sql
 
 from .compare import assert_same_rows
@@ -47,6 +47,12 @@ JOBS = {
     "account_month_upsert": upserts.account_month_upsert,
     "user_dimension_upsert": upserts.user_dimension_upsert,
     "scored_export": jobs.scored_export,
+    "prepare_accounts": accounts.prepare_accounts,
+    "account_load_validation": accounts.account_load_validation,
+    "cleaning_report": accounts.cleaning_report,
+    "one_hot_levels": models.one_hot_levels,
+    "impute_means": models.impute_means,
+    "feature_psi": reports.feature_psi,
 }
 
 CHECKED = [n for n in reference_names() if n in JOBS]
@@ -61,7 +67,8 @@ def test_every_reference_has_a_job():
 @pytest.mark.parametrize("name", CHECKED)
 def test_job_matches_reference(spark, sf_small, tmp_path, name):
     fn = JOBS[name]
-    if name in {"clean_accounts", "account_month_upsert", "user_dimension_upsert", "scored_export"}:
+    if name in {"clean_accounts", "account_month_upsert", "user_dimension_upsert", "scored_export",
+                "prepare_accounts", "cleaning_report"}:
         df = fn(spark, sf_small, str(tmp_path / "out"))
     else:
         df = fn(spark, sf_small)
