@@ -40,15 +40,18 @@ MISSING_COHORT = "nan"
 MAX_INLINE_COHORTS = 10_000
 
 
-def drop_repeated_rows(df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-    """One row per distinct row, comparing every column.
-
-    ``partition_by`` hash-partitions the shuffle on columns that every copy
-    shares (such as a record id); the dedup then needs no second exchange
-    and the output stays partitioned for later joins on those columns.
+def drop_repeated_rows(df: DataFrame, copies_share: list[str] | None = None) -> DataFrame:
+    """One row per distinct row.
+
+    Without ``copies_share`` every column is compared.  When the table
+    guarantees that rows equal in ``copies_share`` (a delivery's record id)
+    are whole copies, the dedup groups on those columns only: the result is
+    the same, Catalyst can prune the columns a job does not use from the scan
+    and the shuffle, and the rows come out hash-partitioned on the key, ready
+    for joins on it.
     """
-    if partition_by:
-        df = df.repartition(*partition_by)
+    if copies_share:
+        return df.dropDuplicates(list(copies_share))
     return df.dropDuplicates()
 
 
@@ -189,16 +192,16 @@ def apply_cleaning(dedup: DataFrame, stats: CleaningStats) -> DataFrame:
 
 
 def clean_accounts(raw: DataFrame, stats: CleaningStats | None = None,
-                   partition_by: list[str] | None = None) -> DataFrame:
+                   copies_share: list[str] | None = None) -> DataFrame:
     """Deduplicate and clean raw account-months (see the module docstring)."""
-    dedup = drop_repeated_rows(raw, partition_by)
+    dedup = drop_repeated_rows(raw, copies_share)
     stats = fit_cleaning_stats(raw, dedup) if stats is None else stats
     return apply_cleaning(dedup, stats)
 
 
-def category_normalization(raw: DataFrame) -> DataFrame:
+def category_normalization(raw: DataFrame, copies_share: list[str] | None = None) -> DataFrame:
     """Each distinct raw spelling, its canonical category and its row count."""
-    dedup = drop_repeated_rows(raw)
+    dedup = drop_repeated_rows(raw, copies_share)
     return (dedup.groupBy(F.col("primary_category").alias("raw_category"))
             .agg(F.count(F.lit(1)).alias("n_rows"))
             .select("raw_category", normalize_category("raw_category").alias("category"), "n_rows"))
@@ -250,7 +253,7 @@ def cleaning_report(raw: DataFrame, stats: CleaningStats, dedup: DataFrame | Non
     return _stack(counts, entries, ("column_name", "rule", "n_rows"))
 
 
-def load_validation(raw: DataFrame) -> DataFrame:
+def load_validation(raw: DataFrame, copies_share: list[str] | None = None) -> DataFrame:
     """Count raw rows failing each check the cleaning job relies on.
 
     The job stops (a runtime error) when ``user_id`` or ``month`` is missing.
@@ -278,7 +281,7 @@ def load_validation(raw: DataFrame) -> DataFrame:
         ("apr_out_of_range", (F.col("apr") < 0) | (F.col("apr") > 0.40)),
     ]
     counts = r.agg(*[_count_if(cond).alias(name) for name, cond in checks])
-    distinct = drop_repeated_rows(raw).agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
+    distinct = drop_repeated_rows(raw, copies_share).agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
     total = raw.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
     stop = (F.col("missing_user_id") > 0) | (F.col("missing_month") > 0)
 

@@ -14,6 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions.columns import ratio
+from ..session import reliable_checkpoint
 from .quantiles import exact_quantiles, order_bucket
 
 SCORE = "p_hat"
@@ -38,6 +39,8 @@ def auc_by(df: DataFrame, group_cols: list[str], score: str = SCORE, label: str
               .agg(F.count(F.when(y == 1, 1)).cast("double").alias("_pos"),
                    F.count(F.when(y == 0, 1)).cast("double").alias("_neg"))
               .withColumn("_b", order_bucket(score)))
+    # The per-score table is read twice below; materialise it once.
+    counts = reliable_checkpoint(counts)
     # Negatives in lower buckets: a small running sum over buckets.
     buckets = counts.groupBy(*g, "_b").agg(F.sum("_neg").alias("_bneg"))
     wb = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -80,7 +83,8 @@ def rank_by_score(df: DataFrame, group_cols: list[str], score: str = SCORE, key:
     """
     g = list(group_cols)
     run = F.shiftright(F.col(key), _KEY_RUN_BITS)
-    rows = df.withColumn("_run", run)
+    # The rows feed three pieces below; materialise them once.
+    rows = reliable_checkpoint(df.withColumn("_run", run))
     per_score = rows.groupBy(*g, score).agg(F.count(F.lit(1)).alias("_cnt"))
     wsc = Window.partitionBy(*g).orderBy(F.col(score).desc())
     per_score = (per_score
@@ -119,7 +123,7 @@ def lift_at(df: DataFrame, group_cols: list[str], fracs, score: str = SCORE, lab
     for f in fracs:
         check_fraction(f)
     g = list(group_cols)
-    ranked = rank_by_score(df, g, score, key)
+    ranked = rank_by_score(df.select(*g, score, key, label), g, score, key)
     y = F.col(label).cast("double")
     aggs = [F.count(F.lit(1)).alias("n"), F.avg(y).alias("base_rate")]
     for i, f in enumerate(fracs):

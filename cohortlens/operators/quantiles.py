@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions.columns import as_column
+from ..session import reliable_checkpoint
 
 _MANTISSA_STEPS = 16
 
@@ -51,6 +52,8 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
     for c in g:
         keyed = keyed.where(F.col(c).isNotNull())
     all_counts = keyed.groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("_cnt"))
+    # Distinct values with counts are read several times below; materialise once.
+    all_counts = reliable_checkpoint(all_counts)
     present = v.isNotNull() & ~F.isnan(v)
     counts = all_counts.where(present).withColumn("_bucket", order_bucket(value_col))
     sizes = all_counts.groupBy(*g).agg(

@@ -22,9 +22,14 @@ def latest_scores(scores: DataFrame) -> DataFrame:
 
 
 def attach_scores(accounts: DataFrame, scores: DataFrame, model_name: str | None = None) -> DataFrame:
-    """Inner join of account rows to their current, non-NULL partner score."""
-    current = latest_scores(scores if model_name is None
-                            else scores.where(F.col(SCORER) == model_name))
+    """Inner join of account rows to their current, non-NULL partner score.
+
+    Scores are hash-partitioned on the record id before picking the current
+    one, which also satisfies the join: with the account rows already
+    partitioned on the record id by their dedup, neither side shuffles again.
+    """
+    picked = scores if model_name is None else scores.where(F.col(SCORER) == model_name)
+    current = latest_scores(picked.repartition(RECORD_KEY))
     current = current.where(F.col(SCORE).isNotNull()).select(RECORD_KEY, SCORER, SCORE)
     return accounts.join(current, on=RECORD_KEY, how="inner")
 

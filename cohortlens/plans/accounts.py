@@ -19,12 +19,12 @@ POOLED_ACCOUNT = 900000001
 
 
 def dedup_account_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact repeated deliveries removed; values unchanged."""
-    return cleaning.drop_repeated_rows(tables.card_months(spark, data_dir), RECORD_PARTITIONING)
+    """Exact repeated deliveries removed (every column compared); values unchanged."""
+    return cleaning.drop_repeated_rows(tables.card_months(spark, data_dir))
 
 
 def category_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.category_normalization(tables.card_months(spark, data_dir))
+    return cleaning.category_normalization(tables.card_months(spark, data_dir), RECORD_PARTITIONING)
 
 
 def spend_quantile_caps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def cohort_rate_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_load_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.load_validation(tables.card_months(spark, data_dir))
+    return cleaning.load_validation(tables.card_months(spark, data_dir), RECORD_PARTITIONING)
 
 
 def clean_output_dir(spark: SparkSession, data_dir: str) -> str:

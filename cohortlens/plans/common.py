@@ -10,18 +10,25 @@ from ..sources import tables
 DEPLOY = "deploy"
 TRAIN = "train"
 PRIMARY_SCORER = "bureau_a"
-# Copies of an account-month delivery share the record id, so the dedup
-# shuffle is keyed on it and the cleaned rows stay partitioned by it.
+# The account table guarantees that rows sharing a record id are whole
+# copies of one delivery, so dedup groups on the record id alone.
 RECORD_PARTITIONING = ["record_id"]
 
 
 def cleaned_accounts(spark: SparkSession, data_dir: str,
-                     stats: cleaning.CleaningStats | None = None) -> DataFrame:
-    """Account-months cleaned by the cleaning rules (statistics fitted here)."""
+                     stats: cleaning.CleaningStats | None = None,
+                     split: str | None = None) -> DataFrame:
+    """Account-months cleaned by the cleaning rules (statistics fitted here).
+
+    ``split`` keeps one split; the filter runs before the dedup (copies share
+    their split), so it reaches the Parquet scan.  Statistics always come
+    from the whole table.
+    """
     raw = tables.card_months(spark, data_dir)
-    dedup = cleaning.drop_repeated_rows(raw, RECORD_PARTITIONING)
-    stats = cleaning.fit_cleaning_stats(raw, dedup) if stats is None else stats
-    return cleaning.apply_cleaning(dedup, stats)
+    if stats is None:
+        stats = cleaning.fit_cleaning_stats(raw, cleaning.drop_repeated_rows(raw, RECORD_PARTITIONING))
+    rows = raw if split is None else raw.where(F.col("split") == split)
+    return cleaning.apply_cleaning(cleaning.drop_repeated_rows(rows, RECORD_PARTITIONING), stats)
 
 
 def first_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +43,5 @@ def prepared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def scored_rows(spark: SparkSession, data_dir: str, model_name: str | None = PRIMARY_SCORER,
                 split: str | None = DEPLOY) -> DataFrame:
     """Cleaned rows of a split joined to their current, non-NULL partner score."""
-    clean = cleaned_accounts(spark, data_dir)
-    if split is not None:
-        clean = clean.where(F.col("split") == split)
+    clean = cleaned_accounts(spark, data_dir, split=split)
     return score_ops.attach_scores(clean, tables.partner_scores(spark, data_dir), model_name)

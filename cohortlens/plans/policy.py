@@ -69,7 +69,7 @@ def cohort_mix_stress(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Expected deploy profit per row for every stored cohort-mix scenario, written out."""
     raw = tables.card_months(spark, data_dir)
     require_columns(raw, [pol.COHORT, pol.PROFIT], "cohort mix stress")
-    rows = cleaned_accounts(spark, data_dir).where(F.col("split") == DEPLOY)
+    rows = cleaned_accounts(spark, data_dir, split=DEPLOY)
     result = pol.cohort_mix_stress(rows, tables.mix_scenarios(spark, data_dir))
     out_dir = out_dir or work_path(spark, "cohort_mix_stress")
     result.coalesce(1).write.mode("overwrite").parquet(out_dir)
@@ -78,7 +78,7 @@ def cohort_mix_stress(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def cohort_mix_stress_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scenario table without writing it (lazy)."""
-    rows = cleaned_accounts(spark, data_dir).where(F.col("split") == DEPLOY)
+    rows = cleaned_accounts(spark, data_dir, split=DEPLOY)
     return pol.cohort_mix_stress(rows, tables.mix_scenarios(spark, data_dir))
 
 
