@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions.columns import ratio
 from ..session import reliable_checkpoint
-from .quantiles import exact_quantiles, order_bucket
+from .quantiles import exact_quantiles, running_sums
 
 SCORE = "p_hat"
 LABEL = "default_next"
@@ -37,18 +37,10 @@ def auc_by(df: DataFrame, group_cols: list[str], score: str = SCORE, label: str
     counts = (df.where(F.col(score).isNotNull() & y.isNotNull())
               .groupBy(*g, score)
               .agg(F.count(F.when(y == 1, 1)).cast("double").alias("_pos"),
-                   F.count(F.when(y == 0, 1)).cast("double").alias("_neg"))
-              .withColumn("_b", order_bucket(score)))
-    # The per-score table is read twice below; materialise it once.
+                   F.count(F.when(y == 0, 1)).cast("double").alias("_neg")))
+    # The per-score table feeds both the bucket table and the rows; materialise it once.
     counts = reliable_checkpoint(counts)
-    # Negatives in lower buckets: a small running sum over buckets.
-    buckets = counts.groupBy(*g, "_b").agg(F.sum("_neg").alias("_bneg"))
-    wb = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    buckets = buckets.withColumn("_off", F.sum("_bneg").over(wb) - F.col("_bneg")).drop("_bneg")
-    ws = (Window.partitionBy(*g, "_b").orderBy(score)
-          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = (counts.join(buckets, on=[*g, "_b"], how="inner")
-              .withColumn("_cum_neg", F.col("_off") + F.sum("_neg").over(ws)))
+    ranked = running_sums(counts, g, score, ["_neg"]).withColumnRenamed("_cum__neg", "_cum_neg")
     out = (ranked.groupBy(*g)
            .agg(F.sum(F.col("_pos") * (F.col("_cum_neg") - F.col("_neg") / 2)).alias("_num"),
                 F.sum("_pos").alias("_np"), F.sum("_neg").alias("_nn")))
@@ -85,14 +77,10 @@ def rank_by_score(df: DataFrame, group_cols: list[str], score: str = SCORE, key:
     run = F.shiftright(F.col(key), _KEY_RUN_BITS)
     # The rows feed three pieces below; materialise them once.
     rows = reliable_checkpoint(df.withColumn("_run", run))
-    per_score = rows.groupBy(*g, score).agg(F.count(F.lit(1)).alias("_cnt"))
-    wsc = Window.partitionBy(*g).orderBy(F.col(score).desc())
-    per_score = (per_score
-                 .withColumn("_above", F.sum("_cnt").over(wsc.rowsBetween(Window.unboundedPreceding,
-                                                                          Window.currentRow))
-                             - F.col("_cnt"))
-                 .withColumn("_n", F.sum("_cnt").over(Window.partitionBy(*g)))
-                 .drop("_cnt"))
+    per_score = running_sums(rows.groupBy(*g, score).agg(F.count(F.lit(1)).alias("_cnt")),
+                             g, score, ["_cnt"], descending=True)
+    per_score = per_score.select(*g, score, (F.col("_cum__cnt") - F.col("_cnt")).alias("_above"),
+                                 F.col("_total__cnt").alias("_n"))
     per_run = rows.groupBy(*g, score, "_run").agg(F.count(F.lit(1)).alias("_rc"))
     wr = Window.partitionBy(*g, score).orderBy("_run").rowsBetween(Window.unboundedPreceding,
                                                                     Window.currentRow)
@@ -210,10 +198,8 @@ def approx_lift(df: DataFrame, group_cols: list[str], frac: float, score: str =
     g = list(group_cols)
     y = F.col(label).cast("double")
     per_score = df.groupBy(*g, score).agg(F.count(F.lit(1)).alias("_c"), F.sum(y).alias("_y"))
-    w = Window.partitionBy(*g).orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding,
-                                                                          Window.currentRow)
-    per_score = (per_score.withColumn("_n", F.sum("_c").over(Window.partitionBy(*g)))
-                 .withColumn("_end", F.sum("_c").over(w))
+    per_score = (running_sums(per_score, g, score, ["_c"], descending=True)
+                 .withColumnRenamed("_total__c", "_n").withColumnRenamed("_cum__c", "_end")
                  .withColumn("_k", top_k(F.col("_n"), frac)))
     take = F.least(F.greatest(F.col("_k") - (F.col("_end") - F.col("_c")), F.lit(0)), F.col("_c"))
     out = (per_score.groupBy(*g)

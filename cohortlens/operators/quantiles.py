@@ -6,9 +6,14 @@ h = q * (n - 1) and the quantile x_floor(h) + (h - floor(h)) * (x_ceil(h) - x_fl
 The values are first collapsed to (group, value, count) with a map-side
 combined aggregate, so the work after the shuffle grows with the number of
 distinct values, not with rows.  The distinct values are then cut into
-coarse, order-preserving buckets (sign, binary exponent and four mantissa
-bits).  Running bucket counts locate the few buckets that hold the wanted
-ranks; only those buckets are ranked value by value, each in its own task.
+order-preserving buckets (sign, binary exponent and ten mantissa bits).
+Running bucket counts locate the few buckets that hold the wanted ranks; only
+those buckets are ranked value by value, each in its own task.
+
+:func:`running_sums` uses the same buckets for running totals in value
+order: a window over the bucket table (bounded by the number of buckets, not
+by the data) gives each bucket its offset, and a window inside each bucket
+adds the rest.  No task ever holds all distinct values of a group.
 """
 
 from __future__ import annotations
@@ -18,22 +23,65 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from ..functions.columns import as_column
 from ..session import reliable_checkpoint
 
-_MANTISSA_STEPS = 16
+# Buckets per binary exponent: a group's bucket table has at most this many
+# rows per power of two its values span.
+_MANTISSA_STEPS = 1024
+# Bucket of NaN, which Spark orders above every other value.
+_NAN_BUCKET = 1 << 40
 
 
 def order_bucket(value: str | Column) -> Column:
-    """A bigint that never decreases as the double value grows."""
-    v = as_column(value)
+    """A bigint that never decreases as the double value grows (NULL stays NULL)."""
+    v = as_column(value).cast("double")
     a = F.abs(v)
     exp = F.floor(F.log2(a))
     frac = F.floor((a / F.pow(F.lit(2.0), exp) - 1.0) * _MANTISSA_STEPS)
     frac = F.least(F.greatest(frac, F.lit(0)), F.lit(_MANTISSA_STEPS - 1))
     mag = (exp + 1100) * _MANTISSA_STEPS + frac + 1
-    return (F.when(v == 0, F.lit(0))
+    return (F.when(v.isNull(), F.lit(None))
+            .when(F.isnan(v), F.lit(_NAN_BUCKET))
+            .when(v == 0, F.lit(0))
             .when(v > 0, mag)
             .otherwise(-mag)).cast("bigint")
 
 
+def running_sums(df: DataFrame, group_cols: list[str], order_col: str, sum_cols: list[str],
+                 descending: bool = False) -> DataFrame:
+    """Running totals of ``sum_cols`` in ``order_col`` order within each group.
+
+    ``df`` holds one row per (group, distinct ``order_col`` value).  Adds
+    ``_cum_<c>`` (the sum over rows up to and including this one) and
+    ``_total_<c>`` (the group's sum) for each ``c``.  NULL order values sort
+    first ascending and last descending, as in Spark's default ordering.
+    """
+    g = list(group_cols)
+    bucket = order_bucket(order_col)
+    if descending:
+        bucket = F.coalesce(-bucket, F.lit(_NAN_BUCKET + 1))
+        order = F.col(order_col).desc_nulls_last()
+    else:
+        bucket = F.coalesce(bucket, F.lit(-_NAN_BUCKET - 1))
+        order = F.col(order_col).asc_nulls_first()
+    keyed = df.withColumn("_ob", bucket)
+    per_bucket = keyed.groupBy(*g, "_ob").agg(*[F.sum(c).alias(f"_bs_{c}") for c in sum_cols])
+    wb = Window.partitionBy(*g).orderBy("_ob").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    wt = Window.partitionBy(*g)
+    per_bucket = per_bucket.select(
+        *[F.col(c).alias(f"_pg{i}") for i, c in enumerate(g)], F.col("_ob").alias("_pob"),
+        *[(F.sum(f"_bs_{c}").over(wb) - F.col(f"_bs_{c}")).alias(f"_off_{c}") for c in sum_cols],
+        *[F.sum(f"_bs_{c}").over(wt).alias(f"_total_{c}") for c in sum_cols])
+    # NULL is a group of its own, as in groupBy.
+    same = F.col("_ob") == F.col("_pob")
+    for i, c in enumerate(g):
+        same = same & F.col(c).eqNullSafe(F.col(f"_pg{i}"))
+    wv = Window.partitionBy(*g, "_ob").orderBy(order).rowsBetween(Window.unboundedPreceding,
+                                                                   Window.currentRow)
+    return (keyed.join(per_bucket, on=same, how="inner")
+            .select(*df.columns,
+                    *[(F.col(f"_off_{c}") + F.sum(c).over(wv)).alias(f"_cum_{c}") for c in sum_cols],
+                    *[F.col(f"_total_{c}") for c in sum_cols]))
+
+
 def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
                     probs: dict[str, float], count_name: str = "n_values",
                     rows_name: str | None = None) -> DataFrame:
