@@ -101,8 +101,8 @@ class CleaningStats:
             frame = frame.unionByName(long.select("kind", "_x.column_name", "cohort", "_x.value"))
         return frame
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        self.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(path)
+    def save(self, spark: SparkSession, path: str, mode: str = "overwrite") -> None:
+        self.to_frame(spark).coalesce(1).write.mode(mode).parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CleaningStats":

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..functions.calendar import lag_days
 from ..functions.columns import require_columns
 from ..operators import cleaning, users
-from ..models.store import input_fingerprint
 from ..session import work_path
 from ..sources import tables
-from .common import RECORD_PARTITIONING, cleaned_accounts, first_users
+from .common import RECORD_PARTITIONING, clean_output_dir, cleaned_accounts, cleaning_stats, first_users
 
 REQUIRED_ACCOUNT_COLUMNS = ("record_id", "user_id", "month", "age_group", "primary_category",
                             *cleaning.SPEND_COLUMNS, "monthly_spend", "payment_rate", "apr", "split")
@@ -40,19 +39,13 @@ def account_load_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.load_validation(tables.card_months(spark, data_dir), RECORD_PARTITIONING)
 
 
-def clean_output_dir(spark: SparkSession, data_dir: str) -> str:
-    """Where the cleaning job writes the table and statistics for these inputs."""
-    return work_path(spark, "clean_accounts", input_fingerprint(spark, data_dir, [tables.ACCOUNT_TABLE]))
-
-
 def clean_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the account-months, write them and their statistics, return the table."""
     raw = tables.card_months(spark, data_dir)
     require_columns(raw, REQUIRED_ACCOUNT_COLUMNS, "clean_accounts")
     out_dir = out_dir or clean_output_dir(spark, data_dir)
     dedup = cleaning.drop_repeated_rows(raw, RECORD_PARTITIONING)
-    stats = cleaning.fit_cleaning_stats(raw, dedup)
-    stats.save(spark, f"{out_dir}/stats")
+    stats = cleaning_stats(spark, data_dir, f"{out_dir}/stats")
     cleaning.apply_cleaning(dedup, stats).write.mode("overwrite").parquet(f"{out_dir}/accounts")
     return spark.read.parquet(f"{out_dir}/accounts")
 
@@ -62,7 +55,7 @@ def cleaning_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
     raw = tables.card_months(spark, data_dir)
     out_dir = out_dir or clean_output_dir(spark, data_dir)
     dedup = cleaning.drop_repeated_rows(raw, RECORD_PARTITIONING)
-    stats = cleaning.fit_cleaning_stats(raw, dedup)
+    stats = cleaning_stats(spark, data_dir, f"{out_dir}/stats")
     report = cleaning.cleaning_report(raw, stats, dedup)
     report.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/report")
     return spark.read.parquet(f"{out_dir}/report")
@@ -87,8 +80,7 @@ def prepare_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = N
     require_columns(tables.card_users(spark, data_dir), ["user_id", "record_seq"], "prepare_accounts")
     out_dir = out_dir or work_path(spark, "prepare_accounts")
     dedup = cleaning.drop_repeated_rows(raw, RECORD_PARTITIONING)
-    stats = cleaning.fit_cleaning_stats(raw, dedup)
-    clean = cleaning.apply_cleaning(dedup, stats)
+    clean = cleaning.apply_cleaning(dedup, cleaning_stats(spark, data_dir))
     joined = users.enrich_users(clean, first_users(spark, data_dir))
     (joined.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/accounts"))
     written = spark.read.parquet(f"{out_dir}/accounts")

@@ -10,10 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..operators import cleaning
 from ..sources import tables
 from ..streaming import jobs
-from .common import RECORD_PARTITIONING, first_users
+from .common import cleaning_stats, first_users
 from .models import forest_model
 
 
@@ -70,22 +69,11 @@ def feed_stream_load(spark: SparkSession, landing_dir: str, out_dir: str, schema
         "line_id", "user_id", "month", "default_next", "statement_balance", "profit_true", "split")
 
 
-def load_or_fit_stats(spark: SparkSession, data_dir: str, stats_path: str) -> cleaning.CleaningStats:
-    """Cleaning statistics saved by the cleaning job, fitted and saved when absent."""
-    try:
-        return cleaning.CleaningStats.load(spark, stats_path)
-    except Exception:
-        raw = tables.card_months(spark, data_dir)
-        stats = cleaning.fit_cleaning_stats(raw, cleaning.drop_repeated_rows(raw, RECORD_PARTITIONING))
-        stats.save(spark, stats_path)
-        return stats
-
-
 def stream_score_accounts(spark: SparkSession, landing_dir: str, data_dir: str, out_dir: str,
                           stats_path: str, schema=None) -> DataFrame:
     """Streamed records, once per record id, cleaned, enriched and scored by the saved forest."""
     schema = _schema(spark, landing_dir, schema)
-    stats = load_or_fit_stats(spark, data_dir, stats_path)
+    stats = cleaning_stats(spark, data_dir, stats_path)
     model = forest_model(spark, data_dir)
     stream = jobs.file_stream(spark, landing_dir, schema).dropDuplicates(["record_id"])
     handler = jobs.scoring_handler(f"{out_dir}/scores", stats, first_users(spark, data_dir), model)
