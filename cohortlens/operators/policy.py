@@ -140,10 +140,20 @@ def policy_by_cohort(scored: DataFrame, policies: list[Policy]) -> DataFrame:
 
     A sum is NULL as soon as one of its terms is NULL.
     """
+    return policy_by_group(scored, policies, [COHORT])
+
+
+def policy_by_group(scored: DataFrame, policies: list[Policy], by: list[str]) -> DataFrame:
+    """Per policy and group: rows, profit without and with the policy, offer rate.
+
+    Rows are first aggregated per (group, score), so only that table is
+    expanded per policy.  A sum is NULL as soon as one of its terms is NULL.
+    """
     validate_policy_input(scored)
-    table = _with_policies(_score_table(scored, [COHORT]), policies)
+    require_columns(scored, by, "policy impact")
+    table = _with_policies(_score_table(scored, list(by)), policies)
     n = F.sum("_n")
-    return (table.groupBy("policy_name", COHORT)
+    return (table.groupBy("policy_name", *by)
             .agg(n.cast("bigint").alias("n"),
                  F.when(F.sum("_n_profit") == n, F.sum("_profit")).alias("profit_no_policy"),
                  F.when(F.sum("_n_valid") == n, F.sum(F.col("_profit_valid") + F.col("_gain")))

@@ -40,6 +40,12 @@ def policy_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return pol.policy_by_cohort(_scored_for_policy(spark, data_dir), policies)
 
 
+def policy_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit without and with each policy per deploy month: when a policy stops paying."""
+    policies = pol.read_policies(tables.policy_settings(spark, data_dir))
+    return pol.policy_by_group(_scored_for_policy(spark, data_dir), policies, ["month"])
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline costs at thresholds 0.00, 0.05, ..., 1.00."""
     baseline = pol.policy_by_name(tables.policy_settings(spark, data_dir), BASELINE)

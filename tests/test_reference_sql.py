@@ -35,6 +35,7 @@ JOBS = {
     "policy_rows": policy.policy_rows,
     "policy_totals": policy.policy_totals,
     "policy_by_cohort": policy.policy_by_cohort,
+    "policy_by_month": policy.policy_by_month,
     "threshold_sweep": policy.threshold_sweep,
     "best_threshold": policy.best_threshold,
     "cohort_mix_stress": policy.cohort_mix_stress_rows,
@@ -76,7 +77,7 @@ def test_job_matches_reference(spark, sf_small, tmp_path, name):
 
 
 @pytest.mark.parametrize("name", ["clean_accounts", "cohort_rate_medians", "spend_quantile_caps",
-                                  "cohort_auc", "top_lift", "policy_by_cohort", "policy_totals",
+                                  "cohort_auc", "top_lift", "policy_by_cohort", "policy_by_month", "policy_totals",
                                   "best_threshold", "restatement_report", "account_month_upsert"])
 def test_job_matches_reference_on_odd_rows(spark, odd_dir, tmp_path, name):
     fn = JOBS[name]
