@@ -154,7 +154,8 @@ def psi_by(df: DataFrame, group_cols: list[str], value: str, period: str,
     Edges are the 0.1..0.9 quantiles (linear interpolation) of the base
     period's non-NULL values.  Bins: x <= e1, e_j < x <= e_j+1, x > e9, plus a
     NULL bin when ``null_bin``; shares use all rows of the period and are
-    floored at 0.0001.  psi = sum((d - t) * ln(d / t)).
+    floored at 0.0001.  psi = sum((d - t) * ln(d / t)); NULL when either
+    period has no rows (there is no share to compare).
     """
     g = list(group_cols)
     probs = {f"e{i}": i / 10 for i in range(1, 10)}
@@ -183,6 +184,7 @@ def psi_by(df: DataFrame, group_cols: list[str], value: str, period: str,
     psi = terms[0]
     for t in terms[1:]:
         psi = psi + t
+    psi = F.when((F.col("train_n") > 0) & (F.col("deploy_n") > 0), psi)
     return totals.select(*g, psi.alias("psi"), F.col("train_n").cast("bigint").alias("train_n"),
                          F.col("deploy_n").cast("bigint").alias("deploy_n"))
 

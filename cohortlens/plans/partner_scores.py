@@ -82,6 +82,19 @@ def score_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.psi_by(rows, [SCORER], "p_hat", "split")
 
 
+def cohort_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shift of each scorer's scores between train and deploy rows within each cohort.
+
+    Set beside :func:`score_psi`, it separates a shift of the whole
+    population from a change in the cohort mix: a score can drift overall
+    while staying stable inside every cohort.  Edges come from each cohort's
+    own train scores; a cohort without train rows has no edges and no row.
+    """
+    rows = scored_rows(spark, data_dir, model_name=None, split=None)
+    return metrics.psi_by(rows.where(F.col("split").isin("train", "deploy")), [SCORER, COHORT],
+                          "p_hat", "split")
+
+
 def score_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_ops.score_join_audit(tables.partner_scores(spark, data_dir),
                                       tables.card_months(spark, data_dir))

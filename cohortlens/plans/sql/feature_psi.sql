@@ -25,5 +25,5 @@ s AS (SELECT bins.c, bins.bin,
              greatest(count(*) FILTER (WHERE b.split = 'deploy') / max(n.dn), 1e-4) AS d
       FROM bins JOIN n USING (c) LEFT JOIN b ON b.c = bins.c AND b.bin = bins.bin
       GROUP BY bins.c, bins.bin)
-SELECT s.c AS column_name, sum((d - t) * ln(d / t)) AS psi, max(n.tn) AS train_n, max(n.dn) AS deploy_n
+SELECT s.c AS column_name, CASE WHEN max(n.tn) > 0 AND max(n.dn) > 0 THEN sum((d - t) * ln(d / t)) END AS psi, max(n.tn) AS train_n, max(n.dn) AS deploy_n
 FROM s JOIN n USING (c) GROUP BY s.c

@@ -30,6 +30,7 @@ JOBS = {
     "monthly_cohort_auc": partner_scores.monthly_cohort_auc,
     "calibration_table": partner_scores.calibration_table,
     "score_psi": partner_scores.score_psi,
+    "cohort_score_drift": partner_scores.cohort_score_drift,
     "score_join_audit": partner_scores.score_join_audit,
     "partner_score_coverage": partner_scores.partner_score_coverage,
     "policy_rows": policy.policy_rows,
@@ -77,7 +78,7 @@ def test_job_matches_reference(spark, sf_small, tmp_path, name):
 
 
 @pytest.mark.parametrize("name", ["clean_accounts", "cohort_rate_medians", "spend_quantile_caps",
-                                  "cohort_auc", "top_lift", "policy_by_cohort", "policy_by_month", "policy_totals",
+                                  "cohort_auc", "top_lift", "policy_by_cohort", "policy_by_month", "policy_totals", "cohort_score_drift",
                                   "best_threshold", "restatement_report", "account_month_upsert"])
 def test_job_matches_reference_on_odd_rows(spark, odd_dir, tmp_path, name):
     fn = JOBS[name]
