@@ -50,7 +50,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, containment: float = CONTA
     items = common.stored(_with_shingles(benchmark.select("item_id", "text").distinct()
                                          .withColumn("item", F.xxhash64("item_id", "text")), ["item", "item_id"]), "benchmark-items")
     sketches = common.stored(item_sketches(items, containment), "benchmark-sketches")
-    hashes = _with_shingles(docs, ["doc_id"]).select("doc_id", F.explode("shingles").alias("hash"))
+    # explode() would filter on the array's size first and so hash every text twice.
+    hashes = _with_shingles(docs, ["doc_id"]).select("doc_id", F.explode_outer("shingles").alias("hash"))
     candidates = common.stored(hashes.join(common.small_side(sketches), "hash").select("doc_id", "item").distinct(), "leak-candidates")
     suspects = common.stored(candidates.select("doc_id").distinct(), "leak-suspects")
     texts = docs.select("doc_id", "text").join(common.small_side(suspects), "doc_id", "left_semi")

@@ -70,9 +70,10 @@ def _named(kind: str) -> Column:
 
 def _mentions(docs: DataFrame) -> DataFrame:
     """A row for each text, value and nearby word: text, value, term and ``beside``, the value's other neighbour."""
+    # explode() would filter on the array's size first and so search every text twice; explode_outer() doesn't.
     found = _with_personal_data(docs.select(F.coalesce("text", F.lit("")).alias("_text")))
     places = F.flatten(F.array(*[f"_{k}" for k in PATTERNS]))
-    each = common.stored(found.select("_text", F.explode(places).alias("span")).select(
+    each = common.stored(found.select("_text", F.explode_outer(places).alias("span")).where("span is not null").select(
         F.xxhash64("_text").alias("text"),
         F.xxhash64(F.lower(F.expr("substring(_text, span.start + 1, span.end - span.start)"))).alias("value"),
         F.regexp_extract_all(F.lower(F.expr(f"substring(_text, greatest(span.start - {NEARBY}, 0) + 1, least(span.start, {NEARBY}))")), F.lit(WORD), 0).alias("before"),
@@ -108,7 +109,7 @@ def revealing_terms(docs: DataFrame, disclosed: float = DISCLOSED) -> DataFrame:
 
 def _term_places(rows: DataFrame, terms: DataFrame) -> DataFrame:
     """Which of the ``terms`` each row's ``_text`` has, once for each combination of the other columns."""
-    words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("_text"), F.lit(WORD), 0)))
+    words = F.explode_outer(F.array_distinct(F.regexp_extract_all(F.lower("_text"), F.lit(WORD), 0)))
     return (rows.withColumn("term", words).drop("_text")
             .join(common.small_side(common.stored(terms, "terms")), "term", "left_semi").distinct())
 
