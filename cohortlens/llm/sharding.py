@@ -63,7 +63,8 @@ def _grid_cell(meta: DataFrame) -> Column:
     curve = [hilbert_index([i >> 2 * BITS, i >> BITS & steps - 1, i & steps - 1], BITS) for i in range(1 << 3 * BITS)]
     cell = F.lit(0)
     for c, k in keys.items():
-        step = sum((F.when(k > cut, 1).otherwise(0) for cut in sorted(set(cuts[c] or []))), F.lit(0))
+        # A cut that repeats counts each time, so few values still spread over the whole axis.
+        step = sum((F.when(k > cut, 1).otherwise(0) for cut in cuts[c] or []), F.lit(0))
         cell = cell * steps + step
     return F.get(F.split(F.lit(",".join(map(str, curve))), ",").cast("array<int>"), cell)
 
