@@ -89,21 +89,22 @@ def learn_stems(rows: DataFrame) -> list[str]:
     Near copies count once (those that agree in their smallest shingle hash).
     """
     words = F.split(F.lower("text"), r"[^\p{L}]+")
-    texts = (rows.select("label", words.alias("words"))
-             .select("label", "words", F.array_min(common.shingle_hashes(F.col("words"))).alias("least"))
-             .dropDuplicates(["label", "least"]))
-    stems = (texts.select("label", F.monotonically_increasing_id().alias("row"), F.explode("words").alias("word"))
+    texts = common.stored(
+        rows.select("label", words.alias("words"))
+        .select("label", "words", F.array_min(common.shingle_hashes(F.col("words"))).alias("least"))
+        .dropDuplicates(["label", "least"]).select("label", "words", F.monotonically_increasing_id().alias("row")), "toxic-words")
+    stems = (texts.select("label", "row", F.explode("words").alias("word"))
              .select("label", "row", F.explode(F.array(*[F.substring("word", 1, n) for n in STEM_LETTERS])).alias("stem"))
              .where(F.length("stem") >= min(STEM_LETTERS)))
-    per_text = stems.groupBy("stem", "label", "row").agg(F.count(F.lit(1)).alias("n"))
-    toxic = F.col("label") == 1
-    counts = per_text.groupBy("stem").agg(
-        F.sum(toxic.cast("int")).alias("texts"), F.sum(F.when(toxic, F.least("n", F.lit(3 * len(STEM_LETTERS)))).otherwise(0)).alias("bad"),
-        F.sum(F.when(toxic, 0).otherwise(F.col("n"))).alias("good"))
+    bad = (stems.where("label = 1").groupBy("stem", "row").agg(F.count(F.lit(1)).alias("n"))
+           .groupBy("stem").agg(F.count(F.lit(1)).alias("texts"), F.sum(F.least("n", F.lit(3 * len(STEM_LETTERS)))).alias("bad"))
+           .where(F.col("texts") >= STEM_TEXTS))
+    good = stems.where("label = 0").groupBy("stem").agg(F.count(F.lit(1)).alias("good"))
+    counts = bad.join(good, "stem", "left").fillna(0, ["good"])
     sizes = texts.groupBy("label").agg(F.sum(F.size("words")).alias("n"))
     totals = {r["label"]: r["n"] for r in sizes.collect()}
     ratio = (F.col("bad") / F.lit(float(totals.get(1, 1)))) / ((F.col("good") + 1) / F.lit(float(totals.get(0, 1))))
-    best = (counts.where((F.col("texts") >= STEM_TEXTS) & (ratio >= STEM_RATIO))
+    best = (counts.where(ratio >= STEM_RATIO)
             .orderBy((F.col("texts") * F.log(ratio)).desc(), F.length("stem").desc(), "stem").limit(20 * STEMS).collect())
     kept: list[str] = []
     for stem in (r["stem"] for r in best):
