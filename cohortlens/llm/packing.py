@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import cache
@@ -18,6 +19,7 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
@@ -31,7 +33,7 @@ GROUP_PIECES = 8_192
 # Branches looked at for one sequence.
 SEARCH_STEPS = 400
 # Characters tokenized at a time, and words whose tokens a task remembers.
-BATCH_CHARS, KNOWN_WORDS = 4_000_000, 300_000
+BATCH_CHARS, KNOWN_WORDS = 4_000_000, 1_000_000
 
 
 @cache
@@ -42,32 +44,35 @@ def _tokenizer(path: str) -> Tokenizer:
 class WordTokens:
     """Token ids of texts, tokenizing each distinct word once.
 
-    The tokenizer splits at white space before anything else, so a text's ids
-    are those of its words in order.
+    The tokenizer lower-cases texts and never joins what white space
+    separates, nor a letter or digit and the punctuation after it.  So a
+    text's ids are those of its words and closing punctuation in order.
     """
 
     def __init__(self, path: str):
         self.tokenizer, self.known = _tokenizer(path), {}
 
-    def ids(self, texts: list[str]) -> list[np.ndarray]:
-        words = [t.split() for t in texts]
-        flat = pa.array([w for ws in words for w in ws], pa.large_string()).dictionary_encode()
+    def ids(self, texts: pa.Array) -> list[np.ndarray]:
+        low = pc.replace_substring_regex(pc.ascii_lower(texts), r"([\p{L}\p{N}])([.,;:!?]+)(\s)", r"\1 \2\3")
+        words = pc.ascii_split_whitespace(pc.cast(low, pa.large_string()))
+        flat = words.flatten().dictionary_encode()
         distinct = flat.dictionary.to_pylist()
         if len(self.known) > KNOWN_WORDS:
             self.known = {}
         new = [w for w in distinct if w not in self.known]
-        for w, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[w] = np.array(e.ids, dtype="<u4")
+        for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[w] = array("I", e.ids).tobytes()
         if not distinct:
-            return [np.empty(0, "<u4") for _ in texts]
+            return [np.empty(0, "<u4") for _ in range(len(texts))]
         each = [self.known[w] for w in distinct]
-        lengths = np.array([len(e) for e in each])
-        starts, pool = np.cumsum(lengths) - lengths, np.concatenate(each)
+        lengths = np.array([len(e) // 4 for e in each])
+        starts, pool = np.cumsum(lengths) - lengths, np.frombuffer(b"".join(each), dtype="<u4")
         codes = flat.indices.to_numpy()
         sizes = lengths[codes]
         ends = np.cumsum(sizes)
         tokens = pool[np.arange(ends[-1]) - np.repeat(ends - sizes - starts[codes], sizes)]
-        cuts = np.concatenate([[0], ends])[np.cumsum([0] + [len(ws) for ws in words])]
+        counts = pc.list_value_length(words).to_numpy(zero_copy_only=False)
+        cuts = np.concatenate([[0], ends])[np.cumsum([0, *counts])]
         return [tokens[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
@@ -80,7 +85,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, limit: int = SEQUENCE_TOKENS)
             part = (texts.str.len().cumsum() // BATCH_CHARS).to_numpy()
             for rows in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(part)) + 1):
                 out = []
-                for doc_id, ids in zip(batch["doc_id"].iloc[rows], tokens.ids(texts.iloc[rows].tolist())):
+                for doc_id, ids in zip(batch["doc_id"].iloc[rows], tokens.ids(pa.array(texts.iloc[rows], pa.string()))):
                     ids = np.append(ids, np.uint32(END_OF_DOCUMENT)).astype("<u4")
                     for piece, start in enumerate(range(0, len(ids), limit)):
                         held = ids[start:start + limit]
