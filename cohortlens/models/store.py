@@ -1,8 +1,8 @@
 """Saved models, keyed by the tables they were trained on.
 
 A model is stored under the shared work folder with a key derived from the
-table location, the table files, their row counts and the training
-settings.  Jobs that need a model load the stored one and train only when
+table location, the table files with their sizes and times of change, and
+the training settings.  Jobs that need a model load the stored one and train only when
 none matches, so a scheduled run trains once and every report scores with
 the same model.
 """
@@ -13,17 +13,20 @@ import hashlib
 import json
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..session import work_path
 from ..sources import tables
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str, names: list[str]) -> str:
+    """A key that changes when a file of the tables is added, removed or rewritten."""
     parts = [data_dir]
     for name in names:
-        df = tables.read_table(spark, data_dir, name)
-        parts += sorted(df.inputFiles()) + [str(df.count())]
+        files = tables.read_table(spark, data_dir, name).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        each = files.groupBy(*files.columns).agg(F.count(F.lit(1)).alias("n"))
+        parts.append(str(each.agg(F.sum(F.xxhash64(*each.columns).cast("decimal(38,0)"))).first()[0]))
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 

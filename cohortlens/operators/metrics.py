@@ -160,7 +160,7 @@ def psi_by(df: DataFrame, group_cols: list[str], value: str, period: str,
     g = list(group_cols)
     probs = {f"e{i}": i / 10 for i in range(1, 10)}
     edges = exact_quantiles(df.where(F.col(period) == base_period), g, value, probs)
-    rows = df.join(edges.select(*g, *probs), on=g, how="inner") if g else df
+    rows = df.join(edges.select(*g, *probs), on=g, how="left") if g else df
     x = F.col(value)
     bin_expr = F.lit(9)
     for i in range(9, 0, -1):

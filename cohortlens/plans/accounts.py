@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..functions.calendar import lag_days
 from ..functions.columns import require_columns
 from ..operators import cleaning, users
-from ..session import work_path
+from ..session import new_path
 from ..sources import tables
 from .common import RECORD_PARTITIONING, clean_output_dir, cleaned_accounts, cleaning_stats, first_users
 
@@ -78,7 +78,7 @@ def prepare_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = N
     raw = tables.card_months(spark, data_dir)
     require_columns(raw, REQUIRED_ACCOUNT_COLUMNS, "prepare_accounts")
     require_columns(tables.card_users(spark, data_dir), ["user_id", "record_seq"], "prepare_accounts")
-    out_dir = out_dir or work_path(spark, "prepare_accounts")
+    out_dir = out_dir or new_path(spark, "prepare_accounts")
     dedup = cleaning.drop_repeated_rows(raw, RECORD_PARTITIONING)
     clean = cleaning.apply_cleaning(dedup, cleaning_stats(spark, data_dir))
     joined = users.enrich_users(clean, first_users(spark, data_dir))

@@ -29,8 +29,8 @@ def cleaning_stats(spark: SparkSession, data_dir: str, path: str | None = None)
     The fit reads the whole table twice (spend quantiles over the raw rows,
     cohort medians over the deduplicated rows, which costs a shuffle of the
     table).  Its result is a few values per spend column and cohort.  It is
-    stored in the shared work folder, keyed by the table's files and row
-    count, so every job over the same table version applies the same
+    stored in the shared work folder, keyed by the table's files and their
+    times of change, so every job over the same table version applies the same
     statistics and only the first pays for the fit; a changed table gets a
     new key and a new fit.  ``path`` overrides where they are kept.
     """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.columns import require_columns
 from ..operators import metrics, policy as pol
-from ..session import reliable_checkpoint, work_path
+from ..session import reliable_checkpoint, new_path
 from ..sources import tables
 from .common import DEPLOY, scored_rows
 from .models import forest_model
@@ -15,13 +15,17 @@ from .accounts import prepare_accounts
 EXPORT_COLUMNS = ("record_id", "user_id", "age_group", "p_hat", "default_next")
 EXPORT_SCHEMA = ("record_id bigint, user_id bigint, age_group string, p_hat double, "
                  "default_next int, month bigint")
-_CSV = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""'}
+_CSV = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_monthly_csv(df: DataFrame, out_dir: str) -> None:
-    """One CSV folder per month with a header; a rerun replaces the months it writes."""
+    """One CSV folder per month with a header; a rerun replaces the months it writes.
+
+    Text keeps its edge blanks.  An empty text reads back as missing.
+    """
     (df.select(*EXPORT_COLUMNS, "month").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").options(**_CSV)
+     .option("partitionOverwriteMode", "dynamic").options(**_CSV, emptyValue='""')
      .partitionBy("month").csv(out_dir))
 
 
@@ -32,7 +36,7 @@ def read_monthly_csv(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def scored_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Deploy rows with their bureau_a score, exported as CSV per month and read back."""
-    out_dir = out_dir or work_path(spark, "scored_export")
+    out_dir = out_dir or new_path(spark, "scored_export")
     write_monthly_csv(scored_rows(spark, data_dir), out_dir)
     return read_monthly_csv(spark, out_dir)
 
@@ -46,7 +50,7 @@ def daily_risk_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     raw = tables.card_months(spark, data_dir)
     require_columns(raw, ["age_group", "default_next", "profit_true", "split"], "daily_risk_run")
-    out_dir = out_dir or work_path(spark, "daily_risk_run")
+    out_dir = out_dir or new_path(spark, "daily_risk_run")
     prepared = reliable_checkpoint(prepare_accounts(spark, data_dir, f"{out_dir}/prepared"))
     model = forest_model(spark, data_dir, prepared)
     deploy = prepared.where(F.col("split") == DEPLOY)

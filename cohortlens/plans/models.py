@@ -11,7 +11,7 @@ from ..models import training
 from ..models.store import model_path, try_read
 from ..operators import metrics, policy as pol
 from ..operators.scores import attach_scores
-from ..session import reliable_checkpoint, work_path
+from ..session import reliable_checkpoint, new_path
 from ..sources import tables
 from .common import DEPLOY, PRIMARY_SCORER, TRAIN, prepared_accounts
 
@@ -120,7 +120,7 @@ def score_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     prepared = _prepared(spark, data_dir)
     model = forest_model(spark, data_dir, prepared)
     scored = model.score(prepared, keep=["record_id", "split", "default_next"])
-    out_dir = out_dir or work_path(spark, "scored_accounts")
+    out_dir = out_dir or new_path(spark, "scored_accounts")
     scored.write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)
 

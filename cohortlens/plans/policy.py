@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..functions.columns import require_columns
 from ..operators import policy as pol
-from ..session import work_path
+from ..session import new_path
 from ..sources import tables
 from .common import DEPLOY, cleaned_accounts, scored_rows
 
@@ -77,7 +77,7 @@ def cohort_mix_stress(spark: SparkSession, data_dir: str, out_dir: str | None =
     require_columns(raw, [pol.COHORT, pol.PROFIT], "cohort mix stress")
     rows = cleaned_accounts(spark, data_dir, split=DEPLOY)
     result = pol.cohort_mix_stress(rows, tables.mix_scenarios(spark, data_dir))
-    out_dir = out_dir or work_path(spark, "cohort_mix_stress")
+    out_dir = out_dir or new_path(spark, "cohort_mix_stress")
     result.coalesce(1).write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)
 

@@ -9,6 +9,7 @@ files land resumes from the checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from ..sources import tables
 from ..streaming import jobs
@@ -42,7 +43,9 @@ def late_record_quarantine(spark: SparkSession, landing_dir: str, out_dir: str,
     stream = jobs.file_stream(spark, landing_dir, schema)
     handler = jobs.late_split_handler(f"{out_dir}/accounts", f"{out_dir}/quarantine")
     jobs.run_until_drained(stream, handler, f"{out_dir}/_checkpoint")
-    return (spark.read.parquet(f"{out_dir}/quarantine")
+    # Without a late record the quarantine holds no file that could tell its columns.
+    stored = StructType(list(schema.fields)).add("lag_days", "double")
+    return (spark.read.schema(stored).parquet(f"{out_dir}/quarantine")
             .select("record_id", "user_id", F.col("month").cast("bigint").alias("month"), "channel",
                     "ingest_ts", "lag_days"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators.upsert import merge_batch, read_merged
-from ..session import work_path
+from ..session import new_path
 from ..sources import tables
 
 ACCOUNT_KEY = ["user_id", "month"]
@@ -29,23 +29,18 @@ def merge_user_batches(spark: SparkSession, table_path: str, batches: list[DataF
 
 
 def account_month_upsert(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Merge card_months, one load channel at a time, into the current-version table.
-
-    The last channel's batch is merged a second time to exercise idempotence.
-    """
+    """Merge card_months, one load channel at a time, into the current-version table."""
     raw = tables.card_months(spark, data_dir)
-    table_path = table_path or work_path(spark, "current_accounts")
+    table_path = table_path or new_path(spark, "current_accounts")
     channels = sorted(r.channel for r in raw.select("channel").distinct().collect())
     batches = [raw.where(F.col("channel") == c) for c in channels]
-    batches.append(batches[-1])
     return merge_account_batches(spark, table_path, batches)
 
 
 def user_dimension_upsert(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Merge card_users in three hash batches, out of order, into the user dimension."""
     users = tables.card_users(spark, data_dir)
-    table_path = table_path or work_path(spark, "user_dimension")
+    table_path = table_path or new_path(spark, "user_dimension")
     part = F.pmod(F.xxhash64("user_id", "record_seq"), F.lit(3))
     batches = [users.where(part == i) for i in (2, 0, 1)]
-    batches.append(batches[0])
     return merge_user_batches(spark, table_path, batches)

@@ -8,6 +8,7 @@ The library never invents a machine-local folder of its own.
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -52,6 +53,11 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return posixpath.join(checkpoint_root(spark), "cohortlens", *parts)
 
 
+def new_path(spark: SparkSession, name: str) -> str:
+    """A folder for one run's output, so that runs on other tables or at the same time don't meet."""
+    return work_path(spark, name, uuid.uuid4().hex)
+
+
 def reliable_checkpoint(df):
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
     checkpoint_root(df.sparkSession)
