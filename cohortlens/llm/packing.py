@@ -36,11 +36,6 @@ SEARCH_STEPS = 400
 BATCH_CHARS, KNOWN_WORDS = 4_000_000, 1_000_000
 
 
-@cache
-def _tokenizer(path: str) -> Tokenizer:
-    return Tokenizer.from_file(path)
-
-
 class WordTokens:
     """Token ids of texts, tokenizing each distinct word once.
 
@@ -50,7 +45,7 @@ class WordTokens:
     """
 
     def __init__(self, path: str):
-        self.tokenizer, self.known = _tokenizer(path), {}
+        self.tokenizer, self.known = Tokenizer.from_file(path), {}
 
     def ids(self, texts: pa.Array) -> list[np.ndarray]:
         low = pc.replace_substring_regex(pc.ascii_lower(texts), r"([\p{L}\p{N}])([.,;:!?]+)(\s)", r"\1 \2\3")
@@ -76,10 +71,16 @@ class WordTokens:
         return [tokens[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
+@cache
+def _word_tokens(path: str) -> WordTokens:
+    """One for each Python worker, so that its later tasks know the words of earlier ones."""
+    return WordTokens(path)
+
+
 def token_pieces(docs: DataFrame, vocabulary: str, limit: int = SEQUENCE_TOKENS) -> DataFrame:
     """Pieces of at most ``limit`` tokens of each row of ``docs`` (doc_id, text), with a checksum of their ids."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens = WordTokens(vocabulary)
+        tokens = _word_tokens(vocabulary)
         for batch in batches:
             texts = batch["text"].fillna("")
             part = (texts.str.len().cumsum() // BATCH_CHARS).to_numpy()
