@@ -1,4 +1,4 @@
-"""Generic column helpers: missing values, guarded ratios and strict sums."""
+"""Generic column helpers: missing values and guarded ratios."""
 
 from __future__ import annotations
 
@@ -38,17 +38,6 @@ def ratio(numerator: str | Column, denominator: str | Column) -> Column:
     return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))
 
 
-def strict_sum(c: str | Column) -> Column:
-    """Sum that is NULL as soon as one term is NULL (an empty group sums to NULL)."""
-    col = as_column(c)
-    return F.when(F.count(F.lit(1)) == F.count(col), F.sum(col))
-
-
-def zero_if_empty_sum(c: str | Column) -> Column:
-    """Sum that skips NULL terms and is 0 when nothing is summed."""
-    return F.coalesce(F.sum(as_column(c)), F.lit(0.0))
-
-
 def require_columns(df: DataFrame, columns, what: str) -> None:
     """Fail before any Spark job if the schema lacks a required column."""
     missing = [c for c in columns if c not in df.columns]

@@ -11,20 +11,21 @@ The order of the steps matters and follows the account team's rules:
 5. spend is capped at its 0.995 quantile over the *raw* input;
 6. rates are clamped, ``month`` becomes an integer, a NULL cohort ``'nan'``.
 
-Statistics (caps and medians) are fitted once by :func:`fit_cleaning_stats`
-and applied by :func:`apply_cleaning` as plain column expressions, so the
-cleaning pass itself is a single narrow projection after the dedup shuffle.
-The statistics are tiny, can be saved and re-applied to streamed records.
+Statistics (caps and medians) are fitted once by :func:`fit_cleaning_stats`.
+:func:`apply_cleaning` applies the caps as plain column expressions and joins
+the stored table of cohort medians.  The statistics can be saved and
+re-applied to streamed records.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..functions.categories import normalize_category
 from ..functions.columns import fail_if_null, float_columns, is_missing, missing_as_null, nan_to_null
+from ..session import stored_table
 from .quantiles import exact_quantiles
 
 SPEND_COLUMNS = ("spend_rent", "spend_dining", "spend_groceries", "spend_travel",
@@ -35,9 +36,6 @@ RATE_BOUNDS = {"payment_rate": (0.0, 1.0), "apr": (0.0, 0.40)}
 COHORT = "age_group"
 CAP_QUANTILE = 0.995
 MISSING_COHORT = "nan"
-# Cohort medians are inlined into the plan up to this many cohorts; beyond
-# it they are joined as a table.
-MAX_INLINE_COHORTS = 10_000
 
 
 def drop_repeated_rows(df: DataFrame, copies_share: list[str] | None = None) -> DataFrame:
@@ -79,74 +77,31 @@ def cohort_rate_medians(dedup: DataFrame, by: str = COHORT, columns=RATE_COLUMNS
 
 @dataclass
 class CleaningStats:
-    """Spend caps per column and rate medians per cohort."""
+    """Spend caps per column and a stored table of rate medians, one row per cohort."""
 
     caps: dict[str, float | None]
-    medians: dict[str, dict[str, float | None]] = field(default_factory=dict)
-    medians_table: DataFrame | None = None
-
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        rows = [("cap", c, None, v) for c, v in self.caps.items()]
-        for cohort, vals in self.medians.items():
-            rows += [("median", c, cohort, v) for c, v in vals.items()]
-        schema = "kind string, column_name string, cohort string, value double"
-        frame = spark.createDataFrame(rows, schema)
-        if self.medians_table is not None:
-            long = self.medians_table.select(
-                F.lit("median").alias("kind"),
-                F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
-                                             F.col(f"{c}_median").alias("value"))
-                                    for c in RATE_COLUMNS])).alias("_x"),
-                F.col(COHORT).alias("cohort"))
-            frame = frame.unionByName(long.select("kind", "_x.column_name", "cohort", "_x.value"))
-        return frame
+    medians: DataFrame
 
     def save(self, spark: SparkSession, path: str, mode: str = "overwrite") -> None:
-        self.to_frame(spark).coalesce(1).write.mode(mode).parquet(path)
+        """Write caps and medians as one table, so that a reader finds both or none."""
+        caps = spark.createDataFrame(list(self.caps.items()), "spend_column string, cap double")
+        (caps.unionByName(self.medians, allowMissingColumns=True).coalesce(1)
+         .write.mode(mode).parquet(path))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CleaningStats":
         frame = spark.read.parquet(path)
-        n = frame.where(F.col("kind") == "median").count()
-        if n > MAX_INLINE_COHORTS * len(RATE_COLUMNS):
-            caps = {r.column_name: r.value for r in frame.where(F.col("kind") == "cap").collect()}
-            table = (frame.where(F.col("kind") == "median").groupBy(F.col("cohort").alias(COHORT))
-                     .pivot("column_name", list(RATE_COLUMNS)).agg(F.first("value")))
-            table = table.select(COHORT, *[F.col(c).alias(f"{c}_median") for c in RATE_COLUMNS])
-            return cls(caps=caps, medians={}, medians_table=table)
-        caps, medians = {}, {}
-        for r in frame.collect():
-            if r.kind == "cap":
-                caps[r.column_name] = r.value
-            else:
-                medians.setdefault(r.cohort, {})[r.column_name] = r.value
-        return cls(caps=caps, medians=medians)
+        is_cap = F.col("spend_column").isNotNull()
+        caps = {r.spend_column: r.cap for r in frame.where(is_cap).collect()}
+        return cls(caps, frame.where(~is_cap).drop("spend_column", "cap"))
 
 
 def fit_cleaning_stats(raw: DataFrame, dedup: DataFrame | None = None) -> CleaningStats:
-    """Fit caps on the raw rows and cohort medians on the deduplicated rows.
-
-    Both results are small (one row per spend column, one per cohort); they
-    are brought to the driver only after their size is checked.
-    """
+    """Fit caps on the raw rows and cohort medians on the deduplicated rows."""
     dedup = drop_repeated_rows(raw) if dedup is None else dedup
     caps = {r.spend_column: r.cap for r in spend_quantile_caps(raw).collect()}
-    medians_df = cohort_rate_medians(dedup)
-    first = medians_df.limit(MAX_INLINE_COHORTS + 1).collect()
-    if len(first) > MAX_INLINE_COHORTS:
-        return CleaningStats(caps=caps, medians={}, medians_table=medians_df)
-    medians = {r[COHORT]: {c: r[f"{c}_median"] for c in RATE_COLUMNS} for r in first}
-    return CleaningStats(caps=caps, medians=medians)
-
-
-def _median_lookup(stats: CleaningStats, column: str) -> Column:
-    pairs = []
-    for cohort, vals in stats.medians.items():
-        if vals.get(column) is not None:
-            pairs += [F.lit(cohort), F.lit(float(vals[column]))]
-    if not pairs:
-        return F.lit(None).cast("double")
-    return F.try_element_at(F.create_map(*pairs), F.col(COHORT))
+    medians = cohort_rate_medians(dedup).select(COHORT, *[f"{c}_median" for c in RATE_COLUMNS])
+    return CleaningStats(caps, stored_table(medians, "cohort_medians"))
 
 
 def clamp(c: str | Column, lo: float, hi: float) -> Column:
@@ -164,13 +119,8 @@ def cap_above(c: str | Column, cap: float | None) -> Column:
 
 def apply_cleaning(dedup: DataFrame, stats: CleaningStats) -> DataFrame:
     """Apply the cleaning rules to deduplicated rows; all columns are kept."""
-    df = nan_to_null(dedup)
-    if stats.medians_table is not None:
-        med = stats.medians_table.select(COHORT, *[f"{c}_median" for c in RATE_COLUMNS])
-        df = df.join(med, on=COHORT, how="left")
-        rate_fill = {c: F.coalesce(F.col(c), F.col(f"{c}_median")) for c in RATE_COLUMNS}
-    else:
-        rate_fill = {c: F.coalesce(F.col(c), _median_lookup(stats, c)) for c in RATE_COLUMNS}
+    df = nan_to_null(dedup).join(stats.medians, on=COHORT, how="left")
+    rate_fill = {c: F.coalesce(F.col(c), F.col(f"{c}_median")) for c in RATE_COLUMNS}
     filled = {c: F.coalesce(F.col(c), F.lit(0.0)) for c in SPEND_COLUMNS}
     parts_sum = filled[SPEND_COLUMNS[0]]
     for c in SPEND_COLUMNS[1:]:
@@ -222,12 +172,8 @@ def _stack(frame: DataFrame, rows: list[tuple], names: tuple[str, ...]) -> DataF
 def cleaning_report(raw: DataFrame, stats: CleaningStats, dedup: DataFrame | None = None) -> DataFrame:
     """How many values each cleaning rule removed, filled, mapped, capped or clamped."""
     dedup = drop_repeated_rows(raw) if dedup is None else dedup
-    d = nan_to_null(dedup)
-    if stats.medians_table is not None:
-        d = d.join(stats.medians_table, on=COHORT, how="left")
-        med = {c: F.col(f"{c}_median") for c in RATE_COLUMNS}
-    else:
-        med = {c: _median_lookup(stats, c) for c in RATE_COLUMNS}
+    d = nan_to_null(dedup).join(stats.medians, on=COHORT, how="left")
+    med = {c: F.col(f"{c}_median") for c in RATE_COLUMNS}
     rules: list[tuple[str, str, Column]] = []
     for c in SPEND_COLUMNS:
         filled = F.coalesce(F.col(c), F.lit(0.0))

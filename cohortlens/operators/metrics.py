@@ -13,8 +13,8 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ..functions.columns import ratio
-from ..session import reliable_checkpoint
+from ..functions.columns import ratio, require_columns
+from ..session import reliable_checkpoint, stored_table
 from .quantiles import exact_quantiles, running_sums
 
 SCORE = "p_hat"
@@ -25,28 +25,30 @@ _KEY_RUN_BITS = 16
 
 
 def auc_by(df: DataFrame, group_cols: list[str], score: str = SCORE, label: str = LABEL) -> DataFrame:
-    """Exact ROC AUC per group, tied scores counting one half.
+    """Exact ROC AUC per group, tied scores counting one half, and the Brier score.
 
     With pos/neg the label counts at each distinct score and cum_neg the
     running count of negatives up to and including that score,
     auc = sum(pos * (cum_neg - neg / 2)) / (n_pos * n_neg); NULL when a class
-    is absent.  Also returns n_pos and n_neg.
+    is absent.  Also returns n_pos, n_neg, brier (see :func:`brier_by`) and n,
+    all from one pass over the rows.
     """
     g = list(group_cols)
-    y = F.col(label)
-    counts = (df.where(F.col(score).isNotNull() & y.isNotNull())
-              .groupBy(*g, score)
-              .agg(F.count(F.when(y == 1, 1)).cast("double").alias("_pos"),
-                   F.count(F.when(y == 0, 1)).cast("double").alias("_neg")))
+    y = F.when(F.col(score).isNotNull(), F.col(label))
+    error = F.pow(F.col(score) - F.col(label), 2)
+    counts = df.groupBy(*g, score).agg(
+        F.count(F.when(y == 1, 1)).cast("double").alias("_pos"), F.count(F.when(y == 0, 1)).cast("double").alias("_neg"),
+        F.sum(error).alias("_error"), F.count(error).alias("_errors"), F.count(F.lit(1)).alias("_rows"))
     # The per-score table feeds both the bucket table and the rows; materialise it once.
     counts = reliable_checkpoint(counts)
-    ranked = running_sums(counts, g, score, ["_neg"]).withColumnRenamed("_cum__neg", "_cum_neg")
+    ranked = running_sums(counts, g, score, ["_neg"])
     out = (ranked.groupBy(*g)
-           .agg(F.sum(F.col("_pos") * (F.col("_cum_neg") - F.col("_neg") / 2)).alias("_num"),
-                F.sum("_pos").alias("_np"), F.sum("_neg").alias("_nn")))
+           .agg(F.sum(F.col("_pos") * (F.col("_cum__neg") - F.col("_neg") / 2)).alias("_num"),
+                F.sum("_pos").alias("_np"), F.sum("_neg").alias("_nn"),
+                ratio(F.sum("_error"), F.sum("_errors")).alias("brier"), F.sum("_rows").alias("n")))
     return out.select(*g, ratio(F.col("_num"), F.col("_np") * F.col("_nn")).alias("auc"),
                       F.col("_np").cast("bigint").alias("n_pos"),
-                      F.col("_nn").cast("bigint").alias("n_neg"))
+                      F.col("_nn").cast("bigint").alias("n_neg"), "brier", "n")
 
 
 def brier_by(df: DataFrame, group_cols: list[str], score: str = SCORE, label: str = LABEL) -> DataFrame:
@@ -65,40 +67,54 @@ def check_fraction(frac: float) -> None:
         raise ValueError(f"top fraction must lie in (0, 1], got {frac}")
 
 
+def _tie_positions(df: DataFrame, same: list[str], key: str) -> DataFrame:
+    """Adds ``_pos``, a row's position by ``key`` among rows equal in ``same``.
+
+    It is the rows in earlier key runs plus the position inside the row's own
+    run, so no window exceeds 2**16 rows however many rows are tied.
+    """
+    rows = stored_table(df.withColumn("_run", F.shiftright(F.col(key), _KEY_RUN_BITS)), "tied_rows")
+    per_run = rows.groupBy(*same, "_run").agg(F.count(F.lit(1)).alias("_rc"))
+    wr = Window.partitionBy(*same).orderBy("_run").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_run = per_run.withColumn("_before", F.sum("_rc").over(wr) - F.col("_rc")).drop("_rc")
+    wk = Window.partitionBy(*same, "_run").orderBy(key)
+    return (rows.withColumn("_in_run", F.row_number().over(wk))
+            .join(per_run, on=[*same, "_run"])
+            .withColumn("_pos", F.col("_before") + F.col("_in_run")).drop("_run", "_before", "_in_run"))
+
+
+def _score_ends(df: DataFrame, g: list[str], score: str, sums: dict[str, Column]) -> DataFrame:
+    """Per distinct score: its row count ``_c``, the rows above it ``_above``, the group's rows ``_n``.
+
+    Each entry of ``sums`` adds its total at the score and, as ``_above_<name>``, above it.
+    """
+    names = ["_c", *sums]
+    counts = df.groupBy(*g, score).agg(F.count(F.lit(1)).alias("_c"), *[c.alias(name) for name, c in sums.items()])
+    ends = running_sums(stored_table(counts, "score_counts"), g, score, names, descending=True)
+    return ends.select(*g, score, *names, (F.col("_cum__c") - F.col("_c")).alias("_above"), F.col("_total__c").alias("_n"),
+                       *[(F.col(f"_cum_{name}") - F.col(name)).alias(f"_above_{name}") for name in sums],
+                       *[F.col(f"_total_{name}") for name in sums])
+
+
 def rank_by_score(df: DataFrame, group_cols: list[str], score: str = SCORE, key: str = KEY) -> DataFrame:
-    """Adds ``rank`` (1 = highest score, ties by lower key) and ``_n`` per group.
+    """Adds ``rank`` (1 = highest score, ties by lower key) and ``_n``, the row count, per group.
 
-    rank = rows with a higher score + rows with the same score in earlier key
-    runs + position inside the row's own (score, key run).  Each of the three
-    terms comes from a bounded piece: a table of distinct scores, a table of
-    key runs, and windows that never exceed 2**16 rows.
+    rank = rows with a higher score + position among the rows with the same score.
     """
     g = list(group_cols)
-    run = F.shiftright(F.col(key), _KEY_RUN_BITS)
-    # The rows feed three pieces below; materialise them once.
-    rows = reliable_checkpoint(df.withColumn("_run", run))
-    per_score = running_sums(rows.groupBy(*g, score).agg(F.count(F.lit(1)).alias("_cnt")),
-                             g, score, ["_cnt"], descending=True)
-    per_score = per_score.select(*g, score, (F.col("_cum__cnt") - F.col("_cnt")).alias("_above"),
-                                 F.col("_total__cnt").alias("_n"))
-    per_run = rows.groupBy(*g, score, "_run").agg(F.count(F.lit(1)).alias("_rc"))
-    wr = Window.partitionBy(*g, score).orderBy("_run").rowsBetween(Window.unboundedPreceding,
-                                                                    Window.currentRow)
-    per_run = per_run.withColumn("_before", F.sum("_rc").over(wr) - F.col("_rc")).drop("_rc")
-    wk = Window.partitionBy(*g, score, "_run").orderBy(key)
-    return (rows.withColumn("_pos", F.row_number().over(wk))
-            .join(per_run, on=[*g, score, "_run"], how="inner")
-            .join(per_score, on=[*g, score], how="inner")
-            .withColumn("rank", (F.col("_above") + F.col("_before") + F.col("_pos")).cast("bigint"))
-            .drop("_run", "_pos", "_before", "_above"))
+    rows = _tie_positions(df, [*g, score], key)
+    above = _score_ends(rows, g, score, {}).select(*g, score, "_above", "_n")
+    return (rows.join(above, on=[*g, score])
+            .withColumn("rank", (F.col("_above") + F.col("_pos")).cast("bigint")).drop("_pos", "_above"))
 
 
-def top_fraction(df: DataFrame, group_cols: list[str], frac: float, score: str = SCORE,
-                 key: str = KEY) -> DataFrame:
-    """The ceil(frac * n) highest-scoring rows per group with their rank."""
+def top_fraction(df: DataFrame, frac: float, score: str = SCORE, key: str = KEY) -> DataFrame:
+    """The ceil(frac * n) highest-scoring rows with their rank; only rows down to the last of their scores are ranked."""
     check_fraction(frac)
-    ranked = rank_by_score(df, group_cols, score, key)
-    return ranked.where(F.col("rank") <= top_k(F.col("_n"), frac)).drop("_n")
+    ends = _score_ends(df, [], score, {}).where(F.col("_above") < top_k(F.col("_n"), frac))
+    last = stored_table(ends.agg(F.min(score).alias("score"), top_k(F.max("_n"), frac).alias("k")), "last_score")
+    ranked = rank_by_score(df.where(F.col(score) >= last.select("score").scalar()), [], score, key)
+    return ranked.where(F.col("rank") <= last.select("k").scalar()).drop("_n")
 
 
 def lift_at(df: DataFrame, group_cols: list[str], fracs, score: str = SCORE, label: str = LABEL,
@@ -106,24 +122,33 @@ def lift_at(df: DataFrame, group_cols: list[str], fracs, score: str = SCORE, lab
     """Per group and fraction: n, k, top default rate, base rate and lift.
 
     lift = top_default_rate / base_rate, and 0.0 when n or the base rate is 0.
+    Counts per score give all but the rows that share the score at the end of
+    a top fraction; only those are ranked (lower keys first).  Rows without a
+    score don't count.
     """
     fracs = [float(f) for f in fracs]
     for f in fracs:
         check_fraction(f)
+    require_columns(df, [label], "lift")
     g = list(group_cols)
-    ranked = rank_by_score(df.select(*g, score, key, label), g, score, key)
     y = F.col(label).cast("double")
-    aggs = [F.count(F.lit(1)).alias("n"), F.avg(y).alias("base_rate")]
-    for i, f in enumerate(fracs):
-        aggs.append(F.avg(F.when(F.col("rank") <= top_k(F.col("_n"), f), y)).alias(f"_t{i}"))
-    wide = ranked.groupBy(*g).agg(*aggs)
-    entries = [F.struct(F.lit(f).alias("top_frac"), top_k(F.col("n"), f).alias("k"),
-                        F.col(f"_t{i}").alias("top_default_rate")) for i, f in enumerate(fracs)]
-    out = (wide.select(*g, "n", "base_rate", F.explode(F.array(*entries)).alias("_e"))
-           .select(*g, "n", "_e.top_frac", "_e.k", "_e.top_default_rate", "base_rate"))
-    lift = (F.when((F.col("n") == 0) | F.col("base_rate").isNull() | (F.col("base_rate") == 0), F.lit(0.0))
-            .otherwise(F.col("top_default_rate") / F.col("base_rate")))
-    return out.withColumn("lift", lift)
+    rows = stored_table(df.where(F.col(score).isNotNull()).select(*g, score, key, y.alias("_label")), "scored_rows")
+    ends = _score_ends(rows, g, score, {"_y": F.coalesce(F.sum("_label"), F.lit(0.0)), "_m": F.count("_label")})
+    k = F.transform(F.array(*[F.lit(f) for f in fracs]),
+                    lambda f: F.struct(f.alias("top_frac"), F.ceil(f * F.col("_n").cast("double")).cast("bigint").alias("k")))
+    reached = F.filter(k, lambda t: (F.col("_above") < t.k) & (t.k <= F.col("_above") + F.col("_c")))
+    last = stored_table(ends.withColumn("_t", F.explode(reached)).select("*", "_t.*").drop("_t"), "last_scores")
+    # Where all rows of the last score belong to the top, their order doesn't matter.
+    split = last.where(F.col("k") < F.col("_above") + F.col("_c"))
+    ties = _tie_positions(rows.join(split.select(*g, score).distinct(), on=[*g, score], how="left_semi"), [*g, score], key)
+    taken = (ties.join(split.select(*g, score, "top_frac", (F.col("k") - F.col("_above")).alias("_need")), on=[*g, score])
+             .where(F.col("_pos") <= F.col("_need"))
+             .groupBy(*g, "top_frac").agg(F.coalesce(F.sum("_label"), F.lit(0.0)).alias("_ty"), F.count("_label").alias("_tm")))
+    top_rate = ratio(F.col("_above__y") + F.coalesce("_ty", "_y"), F.col("_above__m") + F.coalesce("_tm", "_m"))
+    base = ratio("_total__y", "_total__m")
+    lift = F.when(base.isNull() | (base == 0), F.lit(0.0)).otherwise(top_rate / base)
+    return last.join(taken, on=[*g, "top_frac"], how="left").select(
+        *g, F.col("_n").alias("n"), "top_frac", "k", top_rate.alias("top_default_rate"), base.alias("base_rate"), lift.alias("lift"))
 
 
 def score_band(score: str | Column = SCORE, bands: int = 10) -> Column:

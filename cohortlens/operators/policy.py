@@ -14,7 +14,7 @@ is set by the distinct scores, and only that table meets the policies.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -26,8 +26,6 @@ PROFIT = "profit_true"
 SPECIAL_COHORT = "GenZ"
 # Share of the balance a default would have cost that an accepted offer saves.
 LOSS_SHARE = 0.9
-# Largest policy or scenario table inlined into a plan.
-MAX_POLICIES = 1000
 
 
 @dataclass(frozen=True)
@@ -39,20 +37,12 @@ class Policy:
     delta_genz: float
 
 
-def read_policies(policies: DataFrame) -> list[Policy]:
-    """Policy parameters, brought to the driver after a size check."""
-    rows = policies.limit(MAX_POLICIES + 1).collect()
-    if len(rows) > MAX_POLICIES:
-        raise ValueError(f"more than {MAX_POLICIES} policies; split the run")
-    return [Policy(r.policy_name, float(r.threshold), float(r.offer_cost), float(r.delta_old),
-                   float(r.delta_genz)) for r in rows]
-
-
 def policy_by_name(policies: DataFrame, name: str) -> Policy:
-    found = [p for p in read_policies(policies.where(F.col("policy_name") == name))]
+    found = policies.where(F.col("policy_name") == name).limit(2).collect()
     if len(found) != 1:
         raise ValueError(f"policy {name!r} not found exactly once")
-    return found[0]
+    r = found[0]
+    return Policy(r.policy_name, float(r.threshold), float(r.offer_cost), float(r.delta_old), float(r.delta_genz))
 
 
 def balance_column(df: DataFrame) -> str:
@@ -99,18 +89,26 @@ def _score_table(scored: DataFrame, by: list[str]) -> DataFrame:
                  F.sum(F.when(valid, bal)).alias("_bal_valid")))
 
 
-def _policy_struct(p: Policy) -> Column:
-    return F.struct(F.lit(p.name).alias("policy_name"), F.lit(p.threshold).alias("_thr"),
-                    F.lit(p.offer_cost).alias("_cost"), F.lit(p.delta_old).alias("_d_old"),
-                    F.lit(p.delta_genz).alias("_d_genz"))
+def _per_policy(table: DataFrame, policies: DataFrame | list[Policy]) -> DataFrame:
+    """Each row of an aggregated table once per policy, with the policy's parameters.
+
+    A stored policy table enters the plan as a scalar subquery that holds its rows as one array.
+    """
+    names = {"policy_name": "policy_name", "threshold": "_thr", "offer_cost": "_cost", "delta_old": "_d_old",
+             "delta_genz": "_d_genz"}
+    if isinstance(policies, DataFrame):
+        fields = [F.col(c) if c == "policy_name" else F.col(c).cast("double").alias(new) for c, new in names.items()]
+        listed = policies.agg(F.collect_list(F.struct(*fields)).alias("p")).select("p").scalar()
+    elif policies:
+        listed = F.array(*[F.struct(*[F.lit(v).alias(new) for v, new in zip(astuple(p), names.values())]) for p in policies])
+    else:
+        raise ValueError("no policies given")
+    return table.withColumn("_p", F.explode(listed)).select("*", "_p.*").drop("_p")
 
 
-def _with_policies(table: DataFrame, policies: list[Policy]) -> DataFrame:
+def _with_policies(table: DataFrame, policies: DataFrame | list[Policy]) -> DataFrame:
     """The aggregated score table, once per policy, with the offer flag."""
-    if not policies:
-        raise ValueError("no policies given")
-    expanded = (table.withColumn("_p", F.explode(F.array(*[_policy_struct(p) for p in policies])))
-                .select("*", "_p.*").drop("_p"))
+    expanded = _per_policy(table, policies)
     offered = F.col(SCORE) <= F.col("_thr")
     delta = F.when(F.col("_genz"), F.col("_d_genz")).otherwise(F.col("_d_old"))
     gain = F.when(offered, F.lit(LOSS_SHARE) * delta * F.col("_bal_valid")
@@ -119,7 +117,7 @@ def _with_policies(table: DataFrame, policies: list[Policy]) -> DataFrame:
             .withColumn("_gain", gain))
 
 
-def policy_totals(scored: DataFrame, policies: list[Policy]) -> DataFrame:
+def policy_totals(scored: DataFrame, policies: DataFrame | list[Policy]) -> DataFrame:
     """Per policy: rows, offers, profit without and with the policy.
 
     Totals skip NULL terms (a NULL balance drops the row's whole with-policy
@@ -135,7 +133,7 @@ def policy_totals(scored: DataFrame, policies: list[Policy]) -> DataFrame:
                  .alias("profit_with_policy")))
 
 
-def policy_by_cohort(scored: DataFrame, policies: list[Policy]) -> DataFrame:
+def policy_by_cohort(scored: DataFrame, policies: DataFrame | list[Policy]) -> DataFrame:
     """Per policy and cohort: rows, profit without and with the policy, offer rate.
 
     A sum is NULL as soon as one of its terms is NULL.
@@ -143,7 +141,7 @@ def policy_by_cohort(scored: DataFrame, policies: list[Policy]) -> DataFrame:
     return policy_by_group(scored, policies, [COHORT])
 
 
-def policy_by_group(scored: DataFrame, policies: list[Policy], by: list[str]) -> DataFrame:
+def policy_by_group(scored: DataFrame, policies: DataFrame | list[Policy], by: list[str]) -> DataFrame:
     """Per policy and group: rows, profit without and with the policy, offer rate.
 
     Rows are first aggregated per (group, score), so only that table is
@@ -173,7 +171,7 @@ def threshold_index(score: Column, steps: int) -> Column:
     return F.least(F.greatest(j, F.lit(0)), F.lit(steps + 1))
 
 
-def threshold_grid(scored: DataFrame, steps: int, policies: list[Policy]) -> DataFrame:
+def threshold_grid(scored: DataFrame, steps: int, policies: DataFrame | list[Policy]) -> DataFrame:
     """With-policy profit at every threshold j / steps (j = 0..steps) per policy's costs.
 
     Rows are bucketed by the first grid threshold that offers them; running
@@ -203,8 +201,7 @@ def threshold_grid(scored: DataFrame, steps: int, policies: list[Policy]) -> Dat
     cum = (grid.join(wide, on="_j", how="left").na.fill(0, ["_n"])
            .select("_j", *[F.sum(F.coalesce(F.col(c), F.lit(0))).over(w).alias(c)
                            for c in ("_n", "_nv_genz", "_nv_old", "_bal_genz", "_bal_old")]))
-    expanded = (cum.withColumn("_p", F.explode(F.array(*[_policy_struct(p) for p in policies])))
-                .select("*", "_p.*").drop("_p"))
+    expanded = _per_policy(cum, policies)
     gain = (F.lit(LOSS_SHARE) * (F.col("_d_genz") * F.col("_bal_genz") + F.col("_d_old") * F.col("_bal_old"))
             - F.col("_cost") * (F.col("_nv_genz") + F.col("_nv_old")))
     return expanded.select(
@@ -216,13 +213,6 @@ def threshold_grid(scored: DataFrame, steps: int, policies: list[Policy]) -> Dat
         profit_no.alias("profit_no_policy"))
 
 
-def cohort_stats(rows: DataFrame) -> DataFrame:
-    """Profit sum (NULL adds 0) and row count per cohort."""
-    require_columns(rows, [COHORT, PROFIT], "cohort mix stress")
-    return rows.groupBy(COHORT).agg(F.coalesce(F.sum(PROFIT), F.lit(0.0)).alias("_s"),
-                                   F.count(F.lit(1)).alias("_c"))
-
-
 def mix_expected(share: Column, s_t: Column, n_t: Column, s_o: Column, n_o: Column) -> Column:
     """share * S_t / n_t + (1 - share) * S_o / n_o with the documented edge cases."""
     return (F.when(n_t + n_o == 0, F.lit(None).cast("double"))

@@ -3,12 +3,12 @@
 For sorted values x_0..x_{n-1} of a group and a probability q, the position is
 h = q * (n - 1) and the quantile x_floor(h) + (h - floor(h)) * (x_ceil(h) - x_floor(h)).
 
-The values are first collapsed to (group, value, count) with a map-side
-combined aggregate, so the work after the shuffle grows with the number of
-distinct values, not with rows.  The distinct values are then cut into
-order-preserving buckets (sign, binary exponent and ten mantissa bits).
-Running bucket counts locate the few buckets that hold the wanted ranks; only
-those buckets are ranked value by value, each in its own task.
+Two passes over the rows find them.  The first counts rows per
+order-preserving bucket (sign, binary exponent and ten mantissa bits), a
+small table after the map-side combine; running counts locate the few buckets
+that hold the wanted ranks.  The second pass shuffles only the distinct values
+inside those buckets, with their counts, and ranks them, each bucket in its
+own task.
 
 :func:`running_sums` uses the same buckets for running totals in value
 order: a window over the bucket table (bounded by the number of buckets, not
@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions.columns import as_column
-from ..session import reliable_checkpoint
+from ..session import stored_table
 
 # Buckets per binary exponent: a group's bucket table has at most this many
 # rows per power of two its values span.
@@ -95,59 +95,44 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
     g = list(group_cols)
     if not g:
         raise ValueError("exact_quantiles needs at least one group column")
-    v = F.col(value_col)
-    keyed = df
-    for c in g:
-        keyed = keyed.where(F.col(c).isNotNull())
-    all_counts = keyed.groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("_cnt"))
-    # Distinct values with counts are read several times below; materialise once.
-    all_counts = reliable_checkpoint(all_counts)
-    present = v.isNotNull() & ~F.isnan(v)
-    counts = all_counts.where(present).withColumn("_bucket", order_bucket(value_col))
-    sizes = all_counts.groupBy(*g).agg(
-        F.sum(F.when(present, F.col("_cnt")).otherwise(F.lit(0))).alias(count_name),
-        F.sum("_cnt").alias("_rows"))
-
-    # Bucket level: a small table of running counts per group.
-    per_bucket = counts.groupBy(*g, "_bucket").agg(F.sum("_cnt").alias("_bcnt"))
+    rows = df.select(*g, F.col(value_col).cast("double").alias("_v")).na.drop(subset=g)
+    rows = rows.withColumn("_bucket", order_bucket("_v"))
+    present = F.col("_bucket") != _NAN_BUCKET
+    per_bucket = stored_table(rows.groupBy(*g, "_bucket").agg(F.count(F.lit(1)).alias("_cnt")), "bucket_counts")
+    sizes = per_bucket.groupBy(*g).agg(
+        F.coalesce(F.sum(F.when(present, F.col("_cnt"))), F.lit(0)).alias(count_name), F.sum("_cnt").alias("_rows"))
+
     wg = Window.partitionBy(*g)
     wb = wg.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    per_bucket = (per_bucket
-                  .withColumn("_n", F.sum("_bcnt").over(wg))
-                  .withColumn("_bend", F.sum("_bcnt").over(wb))
-                  .withColumn("_bstart", F.col("_bend") - F.col("_bcnt")))
+    placed = (per_bucket.where(present)
+              .withColumn("_n", F.sum("_cnt").over(wg))
+              .withColumn("_bend", F.sum("_cnt").over(wb))
+              .withColumn("_bstart", F.col("_bend") - F.col("_cnt")))
     # Wanted 0-based ranks per group and probability: floor(h) and ceil(h).
     targets = []
     for name, q in probs.items():
         h = F.lit(float(q)) * (F.col("_n") - 1).cast("double")
         for side, rank in (("lo", F.floor(h)), ("hi", F.ceil(h))):
-            targets.append(F.struct(F.lit(name).alias("_q"), h.alias("_h"),
-                                    rank.cast("bigint").alias("_r"), F.lit(side).alias("_side")))
-    wanted = (per_bucket
-              .select(*g, "_bucket", "_bstart", "_bend", F.explode(F.array(*targets)).alias("_t"))
-              .select(*g, "_bucket", "_bstart", "_bend", "_t.*")
-              .where((F.col("_bstart") <= F.col("_r")) & (F.col("_r") < F.col("_bend"))))
-    hit = wanted.select(*g, "_bucket", "_bstart").distinct()
-
-    # Value level, only inside the buckets that hold a wanted rank.
-    wv = (Window.partitionBy(*g, "_bucket").orderBy(value_col)
-          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = (counts.join(hit, on=[*g, "_bucket"], how="inner")
-              .withColumn("_end", F.col("_bstart") + F.sum("_cnt").over(wv))
-              .withColumn("_start", F.col("_end") - F.col("_cnt")))
-    picked = (ranked.join(wanted.select(*g, "_bucket", "_q", "_h", "_r", "_side"),
-                          on=[*g, "_bucket"], how="inner")
-              .where((F.col("_start") <= F.col("_r")) & (F.col("_r") < F.col("_end")))
-              .groupBy(*g)
-              .agg(*[F.struct(
-                  F.max(F.when((F.col("_q") == name), F.col("_h"))).alias("h"),
-                  F.max(F.when((F.col("_q") == name) & (F.col("_side") == "lo"), v)).alias("lo"),
-                  F.max(F.when((F.col("_q") == name) & (F.col("_side") == "hi"), v)).alias("hi"),
-              ).alias(f"_s_{i}") for i, name in enumerate(probs)]))
-    quant = [(F.col(f"_s_{i}.lo") + (F.col(f"_s_{i}.h") - F.floor(f"_s_{i}.h"))
-              * (F.col(f"_s_{i}.hi") - F.col(f"_s_{i}.lo"))).alias(name)
-             for i, name in enumerate(probs)]
-    out = sizes.join(picked.select(*g, *quant), on=g, how="left")
+            targets.append(F.struct(F.lit(name).alias("q"), h.alias("h"), rank.cast("bigint").alias("r"), F.lit(side).alias("side")))
+    inside = F.filter(F.array(*targets), lambda t: (F.col("_bstart") <= t.r) & (t.r < F.col("_bend")))
+    wanted = stored_table(placed.select(*g, "_bucket", "_bstart", inside.alias("_targets")).where(F.size("_targets") > 0),
+                          "wanted_buckets")
+
+    counts = (rows.join(wanted.select(*g, "_bucket"), on=[*g, "_bucket"], how="left_semi")
+              .groupBy(*g, "_bucket", "_v").agg(F.count(F.lit(1)).alias("_cnt")))
+    wv = Window.partitionBy(*g, "_bucket").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (counts.withColumn("_upto", F.sum("_cnt").over(wv))
+              .join(wanted, on=[*g, "_bucket"])
+              .select(*g, "_v", "_cnt", (F.col("_bstart") + F.col("_upto")).alias("_end"), F.explode("_targets").alias("_t"))
+              .where((F.col("_end") - F.col("_cnt") <= F.col("_t.r")) & (F.col("_t.r") < F.col("_end"))))
+
+    def found(name: str, side: str, value: str) -> Column:
+        return F.max(F.when((F.col("_t.q") == name) & (F.col("_t.side") == side), F.col(value)))
+
+    quantiles = []
+    for name in probs:
+        low, high, h = found(name, "lo", "_v"), found(name, "hi", "_v"), found(name, "lo", "_t.h")
+        quantiles.append((low + (h - F.floor(h)) * (high - low)).alias(name))
+    out = sizes.join(ranked.groupBy(*g).agg(*quantiles), on=g, how="left")
     extra = [F.col("_rows").cast("bigint").alias(rows_name)] if rows_name else []
-    return out.select(*g, F.col(count_name).cast("bigint").alias(count_name), *extra,
-                      *[F.col(name).cast("double").alias(name) for name in probs])
+    return out.select(*g, F.col(count_name).cast("bigint").alias(count_name), *extra, *probs)

@@ -23,18 +23,22 @@ def enrich_users(accounts: DataFrame, users_first: DataFrame, key: str = USER_KE
     """Left join that adds the user columns the account rows lack.
 
     The right side holds one row per key, so the left row count is kept.
-    The account side wins name clashes.  A key held by a large share of the
-    rows (a pooled account) is split across tasks by adaptive skew handling.
+    The account side wins name clashes.  Pass a stored table (see
+    ``stored_table``): Spark then broadcasts it where it is small and
+    otherwise splits the rows of a key that holds a large share of all rows
+    (a pooled account) over several tasks.  It can't do so when the right
+    side comes straight from :func:`first_per_key`.
     """
     extra = [c for c in users_first.columns if c not in accounts.columns]
     right = users_first.select(key, *extra)
     return accounts.join(right, on=key, how="left").select(*accounts.columns, *extra)
 
 
-def verify_same_rows(before: DataFrame, after: DataFrame, what: str) -> None:
-    n_before, n_after = before.count(), after.count()
-    if n_before != n_after:
-        raise ValueError(f"{what}: row count changed from {n_before} to {n_after}")
+def verify_one_row_per_key(users_first: DataFrame, key: str = USER_KEY) -> None:
+    """Fail if a key repeats; without repeats a left join keeps the row count."""
+    repeated = users_first.groupBy(key).count().where("count > 1").first()
+    if repeated is not None:
+        raise ValueError(f"user dimension: {key} {repeated[key]} has {repeated['count']} rows")
 
 
 def user_conflicts(users: DataFrame, columns=("age_group", "savings", "income_band"),

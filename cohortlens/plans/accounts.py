@@ -9,7 +9,7 @@ from ..functions.columns import require_columns
 from ..operators import cleaning, users
 from ..session import new_path
 from ..sources import tables
-from .common import RECORD_PARTITIONING, clean_output_dir, cleaned_accounts, cleaning_stats, first_users
+from .common import RECORD_PARTITIONING, clean_output_dir, cleaned_accounts, cleaning_stats, first_users, user_dimension
 
 REQUIRED_ACCOUNT_COLUMNS = ("record_id", "user_id", "month", "age_group", "primary_category",
                             *cleaning.SPEND_COLUMNS, "monthly_spend", "payment_rate", "apr", "split")
@@ -66,11 +66,10 @@ def first_user_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned account-months plus user columns; the row count is verified."""
-    clean = cleaned_accounts(spark, data_dir)
-    joined = users.enrich_users(clean, first_users(spark, data_dir))
-    users.verify_same_rows(clean, joined, "enrich_users")
-    return joined
+    """Cleaned account-months plus user columns; user records that would repeat rows stop the job."""
+    dimension = user_dimension(spark, data_dir)
+    users.verify_one_row_per_key(dimension)
+    return users.enrich_users(cleaned_accounts(spark, data_dir), dimension)
 
 
 def prepare_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -81,7 +80,7 @@ def prepare_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out_dir = out_dir or new_path(spark, "prepare_accounts")
     dedup = cleaning.drop_repeated_rows(raw, RECORD_PARTITIONING)
     clean = cleaning.apply_cleaning(dedup, cleaning_stats(spark, data_dir))
-    joined = users.enrich_users(clean, first_users(spark, data_dir))
+    joined = users.enrich_users(clean, user_dimension(spark, data_dir))
     (joined.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/accounts"))
     written = spark.read.parquet(f"{out_dir}/accounts")
     counts = written.groupBy("split").agg(F.count(F.lit(1)).alias("n_rows"))

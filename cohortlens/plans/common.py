@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..models.store import input_fingerprint
 from ..operators import cleaning, scores as score_ops, users
-from ..session import work_path
+from ..session import stored_table, work_path
 from ..sources import tables
 
 DEPLOY = "deploy"
@@ -69,9 +69,14 @@ def first_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.first_per_key(tables.card_users(spark, data_dir))
 
 
+def user_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First user records as a stored table, ready to join to account rows."""
+    return stored_table(first_users(spark, data_dir), "first_users")
+
+
 def prepared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned account-months with the first user record's extra columns."""
-    return users.enrich_users(cleaned_accounts(spark, data_dir), first_users(spark, data_dir))
+    return users.enrich_users(cleaned_accounts(spark, data_dir), user_dimension(spark, data_dir))
 
 
 def scored_rows(spark: SparkSession, data_dir: str, model_name: str | None = PRIMARY_SCORER,

@@ -134,9 +134,7 @@ def _deploy_scored(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
 
 def _cohort_report(scored: DataFrame) -> DataFrame:
-    auc = metrics.auc_by(scored, [COHORT]).select(COHORT, "auc")
-    brier = metrics.brier_by(scored, [COHORT])
-    return brier.join(auc, on=COHORT, how="left").select(COHORT, "auc", "brier", "n")
+    return metrics.auc_by(scored, [COHORT]).select(COHORT, "auc", "brier", "n")
 
 
 def model_cohort_report(spark: SparkSession, data_dir: str) -> DataFrame:

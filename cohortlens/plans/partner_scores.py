@@ -21,7 +21,7 @@ def partner_score_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC AUC of the bureau_a score per cohort on deploy rows."""
-    return metrics.auc_by(scored_rows(spark, data_dir), [COHORT])
+    return metrics.auc_by(scored_rows(spark, data_dir), [COHORT]).drop("brier", "n")
 
 
 def cohort_brier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,16 +32,13 @@ def cohort_score_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC, Brier score and size per scorer and cohort on deploy rows."""
     rows = scored_rows(spark, data_dir, model_name=None)
     require_columns(rows, [COHORT, "default_next"], "cohort_score_report")
-    key = [SCORER, COHORT]
-    auc = metrics.auc_by(rows, key).select(*key, "auc")
-    brier = metrics.brier_by(rows, key)
-    return brier.join(auc, on=key, how="left").select(*key, "auc", "brier", "n")
+    return metrics.auc_by(rows, [SCORER, COHORT]).select(SCORER, COHORT, "auc", "brier", "n")
 
 
 def top_fraction(spark: SparkSession, data_dir: str, frac: float = TOP_FRACTION) -> DataFrame:
     """The top tenth of deploy rows by bureau_a score, ranked."""
     rows = scored_rows(spark, data_dir).select("record_id", COHORT, "p_hat", "default_next")
-    top = metrics.top_fraction(rows, [], frac)
+    top = metrics.top_fraction(rows, frac)
     return top.select("record_id", F.col("rank").cast("int").alias("rank"), COHORT, "p_hat",
                       "default_next")
 
@@ -66,9 +63,7 @@ def cohort_top_lift(spark: SparkSession, data_dir: str, frac: float = TOP_FRACTI
 def monthly_cohort_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = scored_rows(spark, data_dir, model_name=None)
     key = [SCORER, "month", COHORT]
-    auc = metrics.auc_by(rows, key)
-    brier = metrics.brier_by(rows, key).select(*key, "brier")
-    return auc.join(brier, on=key, how="inner").select(*key, "n_pos", "n_neg", "auc", "brier")
+    return metrics.auc_by(rows, key).select(*key, "n_pos", "n_neg", "auc", "brier")
 
 
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +83,7 @@ def cohort_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     Set beside :func:`score_psi`, it separates a shift of the whole
     population from a change in the cohort mix: a score can drift overall
     while staying stable inside every cohort.  Edges come from each cohort's
-    own train scores; a cohort without train rows has no edges and no row.
+    own train scores; a cohort without train rows has a NULL index.
     """
     rows = scored_rows(spark, data_dir, model_name=None, split=None)
     return metrics.psi_by(rows.where(F.col("split").isin("train", "deploy")), [SCORER, COHORT],

@@ -31,18 +31,18 @@ def policy_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def policy_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    policies = pol.read_policies(tables.policy_settings(spark, data_dir))
+    policies = tables.policy_settings(spark, data_dir)
     return pol.policy_totals(_scored_for_policy(spark, data_dir), policies)
 
 
 def policy_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    policies = pol.read_policies(tables.policy_settings(spark, data_dir))
+    policies = tables.policy_settings(spark, data_dir)
     return pol.policy_by_cohort(_scored_for_policy(spark, data_dir), policies)
 
 
 def policy_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit without and with each policy per deploy month: when a policy stops paying."""
-    policies = pol.read_policies(tables.policy_settings(spark, data_dir))
+    policies = tables.policy_settings(spark, data_dir)
     return pol.policy_by_group(_scored_for_policy(spark, data_dir), policies, ["month"])
 
 
@@ -56,7 +56,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored policy's costs, the lowest threshold (0.001 grid) reaching the best profit."""
-    policies = pol.read_policies(tables.policy_settings(spark, data_dir))
+    policies = tables.policy_settings(spark, data_dir)
     grid = pol.threshold_grid(_scored_for_policy(spark, data_dir), SEARCH_STEPS, policies)
     w = Window.partitionBy("policy_name")
     best = F.max("profit_with_policy").over(w)

@@ -5,7 +5,7 @@ b AS (SELECT s.model_name, s.age_group, s.split,
              CASE WHEN p_hat <= q[1] THEN 0 WHEN p_hat <= q[2] THEN 1 WHEN p_hat <= q[3] THEN 2
                   WHEN p_hat <= q[4] THEN 3 WHEN p_hat <= q[5] THEN 4 WHEN p_hat <= q[6] THEN 5
                   WHEN p_hat <= q[7] THEN 6 WHEN p_hat <= q[8] THEN 7 WHEN p_hat <= q[9] THEN 8 ELSE 9 END AS bin
-      FROM scored_all s JOIN e USING (model_name, age_group) WHERE s.split IN ('train', 'deploy')),
+      FROM scored_all s LEFT JOIN e USING (model_name, age_group) WHERE s.split IN ('train', 'deploy')),
 n AS (SELECT model_name, age_group, count(*) FILTER (WHERE split = 'train') AS tn,
              count(*) FILTER (WHERE split = 'deploy') AS dn FROM b GROUP BY model_name, age_group),
 bins AS (SELECT model_name, age_group, unnest(range(0, 10)) AS bin FROM n),

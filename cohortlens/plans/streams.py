@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from ..sources import tables
 from ..streaming import jobs
-from .common import cleaning_stats, first_users
+from .common import cleaning_stats, user_dimension
 from .models import forest_model
 
 
@@ -79,7 +79,7 @@ def stream_score_accounts(spark: SparkSession, landing_dir: str, data_dir: str,
     stats = cleaning_stats(spark, data_dir, stats_path)
     model = forest_model(spark, data_dir)
     stream = jobs.file_stream(spark, landing_dir, schema).dropDuplicates(["record_id"])
-    handler = jobs.scoring_handler(f"{out_dir}/scores", stats, first_users(spark, data_dir), model)
+    handler = jobs.scoring_handler(f"{out_dir}/scores", stats, user_dimension(spark, data_dir), model)
     jobs.run_until_drained(stream, handler, f"{out_dir}/_checkpoint")
     return spark.read.parquet(f"{out_dir}/scores").select("record_id", "split", "p_hat")
 

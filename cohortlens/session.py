@@ -58,6 +58,18 @@ def new_path(spark: SparkSession, name: str) -> str:
     return work_path(spark, name, uuid.uuid4().hex)
 
 
+def stored_table(df, name: str):
+    """Write ``df`` to a new shared folder and read it back.
+
+    Unlike a checkpoint the result has no partitioning of its own and a known
+    size, so Spark broadcasts it where it is small and can split skewed joins
+    against it where it is not.
+    """
+    path = new_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def reliable_checkpoint(df):
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
     checkpoint_root(df.sparkSession)

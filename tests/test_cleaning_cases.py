@@ -79,3 +79,15 @@ def test_exact_quantiles_match_numpy(spark):
         assert math.isclose(got["a"][name], float(np.quantile(clean, q)), rel_tol=1e-9, abs_tol=1e-9)
     assert got["a"].n_values == len(clean)
     assert got["b"].n_values == 0 and got["b"].q50 is None
+
+
+def test_any_number_of_cohorts_is_filled_by_its_own_median(spark):
+    cohorts = 10_500
+    ids = spark.range(2 * cohorts).selectExpr("id", f"id % {cohorts} AS c")
+    raw = ids.selectExpr(
+        "id AS record_id", "id AS user_id", "1D AS month", "concat('c', c) AS age_group", "'rent' AS primary_category",
+        *[f"1D AS {c}" for c in cleaning.SPEND_COLUMNS], "6D AS monthly_spend",
+        f"CASE WHEN id < {cohorts} THEN c / {cohorts} END AS payment_rate", "0.1D AS apr", "'train' AS split")
+    out = cleaning.clean_accounts(raw.withColumn("payment_rate", raw.payment_rate.cast("double")))
+    wrong = out.where(f"payment_rate IS NULL OR abs(payment_rate - int(substr(age_group, 2)) / {cohorts}) > 1e-12")
+    assert out.count() == 2 * cohorts and wrong.count() == 0

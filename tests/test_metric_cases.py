@@ -50,6 +50,36 @@ def test_policy_totals_and_cohorts(rows, spark):
     assert by["GenZ"].profit_with_policy is None
 
 
+def test_stored_policies_of_any_number(rows, spark):
+    stored = spark.range(1500).selectExpr("concat('p', id) AS policy_name", "0.15 AS threshold", "10.0 AS offer_cost",
+                                          "0.03 AS delta_old", "IF(id = 7, 0.01, 0.02) AS delta_genz")
+    totals = {r.policy_name: r.profit_with_policy for r in policy.policy_totals(rows, stored).collect()}
+    assert len(totals) == 1500 and math.isclose(totals["p7"], 156.0) and math.isclose(totals["p8"], 174.0)
+
+
+def test_top_rows_and_lifts_match_sorting(spark):
+    """Few distinct scores, so each top fraction ends among tied rows that lie in several key runs."""
+    rnd = random.Random(11)
+    data = [(i * 30_011, rnd.choice("ab"), rnd.randint(0, 6) / 7, rnd.randint(0, 1)) for i in range(500)]
+    df = spark.createDataFrame(data, "record_id long, g string, p_hat double, default_next int")
+    best = sorted(data, key=lambda r: (-r[2], r[0]))
+    top = {r.rank: r.record_id for r in metrics.top_fraction(df, 0.33).collect()}
+    assert top == {i + 1: r[0] for i, r in enumerate(best[:165])}
+    lifts = {(r.g, r.top_frac): r for r in metrics.lift_at(df, ["g"], [0.05, 0.33, 1.0]).collect()}
+    assert len(lifts) == 6
+    for (g, frac), row in lifts.items():
+        labels = [r[3] for r in best if r[1] == g]
+        k = math.ceil(frac * len(labels))
+        assert (row.n, row.k) == (len(labels), k)
+        assert row.top_default_rate == pytest.approx(sum(labels[:k]) / k)
+        assert row.lift == pytest.approx(sum(labels[:k]) / k / (sum(labels) / len(labels)))
+
+
+def test_lift_needs_the_label(rows):
+    with pytest.raises(ValueError, match="default_next"):
+        metrics.lift_at(rows.drop("default_next"), [], [0.1])
+
+
 def test_threshold_zero_offers_nothing(rows):
     none = policy.Policy("none", 0.0, 10.0, 0.03, 0.01)
     tot = policy.policy_totals(rows, [none]).first()

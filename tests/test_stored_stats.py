@@ -14,6 +14,10 @@ def _fresh(spark, data_dir):
     return cleaning.fit_cleaning_stats(raw, cleaning.drop_repeated_rows(raw, RECORD_PARTITIONING))
 
 
+def _medians(stats):
+    return sorted(tuple(r) for r in stats.medians.collect())
+
+
 def test_stored_statistics_equal_a_fresh_fit(spark, odd_dir, tmp_path):
     path = str(tmp_path / "stats")
     first = cleaning_stats(spark, odd_dir, path)
@@ -21,7 +25,7 @@ def test_stored_statistics_equal_a_fresh_fit(spark, odd_dir, tmp_path):
     again = cleaning_stats(spark, odd_dir, path)
     fresh = _fresh(spark, odd_dir)
     assert again.caps == first.caps == fresh.caps
-    assert again.medians == first.medians == fresh.medians
+    assert _medians(again) == _medians(first) == _medians(fresh)
 
 
 def test_rewritten_table_gets_new_statistics(spark, sf_small, tmp_path):
@@ -36,5 +40,5 @@ def test_rewritten_table_gets_new_statistics(spark, sf_small, tmp_path):
     assert before != after
     stats_after = cleaning_stats(spark, folder)
     fresh = _fresh(spark, folder)
-    assert stats_after.caps == fresh.caps and stats_after.medians == fresh.medians
-    assert (stats_after.caps, stats_after.medians) != (stats_before.caps, stats_before.medians)
+    assert stats_after.caps == fresh.caps and _medians(stats_after) == _medians(fresh)
+    assert (stats_after.caps, _medians(stats_after)) != (stats_before.caps, _medians(stats_before))

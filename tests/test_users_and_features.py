@@ -5,6 +5,7 @@ import pytest
 from cohortlens.functions.leakage import column_reason
 from cohortlens.models.features import fit_feature_spec
 from cohortlens.operators import users
+from cohortlens.session import stored_table
 
 
 def test_enrich_keeps_rows_and_first_user_record(spark):
@@ -18,6 +19,31 @@ def test_enrich_keeps_rows_and_first_user_record(spark):
     assert out.columns == ["user_id", "age_group", "record_seq", "savings"]
 
 
+def test_pooled_account_is_split_over_tasks(spark):
+    """Half of all rows belong to one user; neither side is small enough to broadcast."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100KB",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50KB"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        facts = spark.range(0, 200_000, 1, 8).selectExpr("IF(id % 2 = 0, 7, id) AS user_id", "hash(id) AS amount")
+        people = spark.range(200_000).selectExpr("id AS user_id", "0 AS record_seq", "id * 2 AS savings")
+        out = users.enrich_users(facts, stored_table(users.first_per_key(people), "people"))
+        assert len(out.collect()) == 200_000
+        assert "skew=true" in out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_repeated_user_stops_the_join(spark):
+    with pytest.raises(ValueError, match="user_id 1 has 2 rows"):
+        users.verify_one_row_per_key(spark.createDataFrame([(1,), (1,), (2,)], "user_id long"))
+
+
 def test_leak_rules():
     keep = ["user_id", "month", "balance_new", "Balance_Next", "age_group", "channel"]
     drop = ["default_next", "split", "Net_PROFIT", "upd_count", "my_label", "balance_next", "record_id"]
