@@ -53,22 +53,27 @@ class ToxicityModel:
 
 
 def _begins_with(terms: list[str]) -> str:
-    return r"(?<![\p{L}])(?:" + "|".join(re.escape(t) for t in terms) + ")"
+    """A pattern for lower-case terms at the start of a word.
+
+    Most places fail at once because no term begins with their character.
+    """
+    by_first = {first: "|".join(re.escape(t[1:]) for t in terms if t[0] == first) for first in sorted({t[0] for t in terms})}
+    return f"(?=[{''.join(by_first)}])" + r"(?<!\p{L})(?:" + "|".join(f"{first}(?:{rest})" for first, rest in by_first.items()) + ")"
 
 
 def _features(stems: list[str]) -> Column:
     """A struct of rates over the column ``text``; null and empty texts give zeros."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    count = lambda pattern: F.regexp_count(text, F.lit(pattern)).cast("double")
-    words = F.greatest(count(r"\p{L}+"), F.lit(1.0))
+    lowered = F.lower(text)
+    count = lambda pattern, where=text: F.regexp_count(where, F.lit(pattern)).cast("double")
+    words = F.greatest(count(r"\p{L}++"), F.lit(1.0))
     letters = F.greatest(F.length(text).cast("double"), F.lit(1.0))
-    insults = "(?i)" + _begins_with(INSULTS)
-    you = r"(?i)(?<!\p{L})(?:" + "|".join(SECOND_PERSON) + r")(?!\p{L})"
-    learned = count("(?iu)" + _begins_with(stems)) if stems else F.lit(0.0)
+    you = _begins_with(SECOND_PERSON) + r"(?!\p{L})"
+    learned = count(_begins_with(stems), lowered) if stems else F.lit(0.0)
     return F.struct(
-        (count(insults) / words).alias("insults"), (learned / words).alias("learned"), learned.alias("learned_count"),
-        (count(you + r"(?:[^\p{L}]+\p{L}+){0,4}?[^\p{L}]+(?:" + "|".join(INSULTS) + ")") / words).alias("near_you"),
-        (count(r"\p{Lu}") / letters).alias("capitals"), (count(r"(?<!\p{L})\p{Lu}{3,}(?!\p{L})") / words).alias("shouted"),
+        (count(_begins_with(INSULTS), lowered) / words).alias("insults"), (learned / words).alias("learned"), learned.alias("learned_count"),
+        (count(you + r"(?:[^\p{L}]+\p{L}+){0,4}?[^\p{L}]+(?:" + "|".join(INSULTS) + ")", lowered) / words).alias("near_you"),
+        (count(r"\p{Lu}") / letters).alias("capitals"), (count(r"\p{Lu}(?<!\p{L}\p{Lu})\p{Lu}{2,}+(?!\p{L})") / words).alias("shouted"),
         (count(r"[!?]") / letters).alias("marks"), (count(r"\p{L}[*@$0-9]+\p{L}") / words).alias("disguised"),
         (count(r"(\p{L})\1\1") / words).alias("drawn_out"))
 
