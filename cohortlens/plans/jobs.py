@@ -57,11 +57,10 @@ def daily_risk_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     scored = model.score(deploy)
     scored.select("record_id", "split", "p_hat").write.mode("overwrite").parquet(f"{out_dir}/scores")
     scored = spark.read.parquet(f"{out_dir}/scores").join(deploy, on=["record_id", "split"])
-    auc = metrics.auc_by(scored, ["age_group"]).select("age_group", "auc")
-    brier = metrics.brier_by(scored, ["age_group"])
+    quality = metrics.auc_by(scored, ["age_group"]).select("age_group", "brier", "n", "auc")
     baseline = pol.policy_by_name(tables.policy_settings(spark, data_dir), "baseline")
     impact = pol.policy_by_cohort(scored, [baseline]).drop("policy_name", "n")
-    report = brier.join(auc, "age_group", "left").join(impact, "age_group", "left")
+    report = quality.join(impact, "age_group", "left")
     report.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/cohort_report")
     stress = pol.cohort_mix_stress(deploy, tables.mix_scenarios(spark, data_dir))
     stress.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/mix_stress")
