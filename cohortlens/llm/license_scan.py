@@ -1,6 +1,7 @@
 """License detection by ordered signature rules.
 
-A rule is a pattern for one way to name one license.  A keyword that the
+A rule is a pattern for one way to name one license, in full or in short, or
+for a sentence that its text is known by.  A keyword that the
 rule's matches always contain is looked for first, so most patterns never
 run.  Where detections overlap, one that lies inside another is dropped; of
 two with the same extent the rule listed first wins.
@@ -14,26 +15,26 @@ from . import common
 
 # Label, keyword, name in lower case (a space stands for any separators), SPDX identifiers.
 LICENSES = [
-    ("agpl", "affero", "(?:gnu )?affero general public license", "agpl-[0-9.]+(?:-only|-or-later)?"),
-    ("lgpl", "lesser", "(?:gnu )?lesser general public license", "lgpl-[0-9.]+(?:-only|-or-later)?"),
-    ("lgpl", "library", "(?:gnu )?library general public license", "lgpl-2.0"),
-    ("fdl", "documentation", "(?:gnu )?free documentation license", "gfdl-[0-9.]+"),
-    ("gpl", "general", "(?:gnu )?general public license", "gpl-[0-9.]+(?:-only|-or-later)?"),
-    ("mit", "mit", "mit license", "mit(?:-0)?"),
-    ("apache", "apache", "apache (?:software )?license", "apache-[0-9.]+"),
-    ("bsd", "bsd", "(?:(?:new|simplified|modified|[0-4] clause) )?bsd license", "bsd-[0-4]-clause"),
-    ("mpl", "mozilla", "mozilla public license", "mpl-[0-9.]+"),
-    ("epl", "eclipse", "eclipse public license", "epl-[0-9.]+"),
-    ("cddl", "distribution", "common development and distribution license", "cddl-[0-9.]+"),
-    ("eupl", "european", "european union public license", "eupl-[0-9.]+"),
-    ("isc", "isc", "isc license", "isc"),
-    ("zlib", "zlib", "zlib license", "zlib"),
-    ("boost", "boost", "boost software license", "bsl-1.0"),
-    ("artistic", "artistic", "artistic license", "artistic-[0-9.]+"),
-    ("python", "python", "python software foundation license", "psf-2.0"),
-    ("ofl", "font", "(?:sil )?open font license", "ofl-[0-9.]+"),
-    ("odbl", "database", "open database license", "odbl-[0-9.]+"),
-    ("ms-pl", "microsoft", "microsoft public license", "ms-pl"),
+    ("agpl", "affero", "(?:gnu )?affero (?:general public licen[sc]e|gpl)", "agpl-[0-9.]+(?:-only|-or-later)?"),
+    ("lgpl", "lesser", "(?:gnu )?lesser (?:general public licen[sc]e|gpl)", "lgpl-[0-9.]+(?:-only|-or-later)?"),
+    ("lgpl", "library", "(?:gnu )?library general public licen[sc]e", "lgpl-2.0"),
+    ("fdl", "documentation", "(?:gnu )?free documentation licen[sc]e", "gfdl-[0-9.]+"),
+    ("gpl", "public", "(?:gnu (?:general )?|general )public licen[sc]e", "gpl-[0-9.]+(?:-only|-or-later)?"),
+    ("mit", "mit", "mit licen[sc]e", "mit(?:-0)?"),
+    ("apache", "apache", "apache (?:software )?licen[sc]e", "apache-[0-9.]+"),
+    ("bsd", "bsd", "(?:(?:new|simplified|modified|[0-4] clause) )?bsd (?:style )?licen[sc]e", "bsd-[0-4]-clause"),
+    ("mpl", "mozilla", "mozilla public licen[sc]e", "mpl-[0-9.]+"),
+    ("epl", "eclipse", "eclipse public licen[sc]e", "epl-[0-9.]+"),
+    ("cddl", "distribution", "common development and distribution licen[sc]e", "cddl-[0-9.]+"),
+    ("eupl", "european", "european union public licen[sc]e", "eupl-[0-9.]+"),
+    ("isc", "isc", "isc licen[sc]e", "isc"),
+    ("zlib", "zlib", "zlib licen[sc]e", "zlib"),
+    ("boost", "boost", "boost software licen[sc]e", "bsl-1.0"),
+    ("artistic", "artistic", "artistic licen[sc]e", "artistic-[0-9.]+"),
+    ("python", "python", "python software foundation licen[sc]e", "psf-2.0"),
+    ("ofl", "font", "(?:sil )?open font licen[sc]e", "ofl-[0-9.]+"),
+    ("odbl", "database", "open database licen[sc]e", "odbl-[0-9.]+"),
+    ("ms-pl", "microsoft", "microsoft public licen[sc]e", "ms-pl"),
     ("unlicense", "unlicense", "unlicense", "unlicense"),
     ("cc0", "creative", "creative commons (?:zero|cc0)", "cc0-1.0"),
     ("cc-by-nc", "creative", "creative commons attribution non ?commercial", "cc-by-nc(?:-sa|-nd)?-[0-9.]+"),
@@ -41,35 +42,92 @@ LICENSES = [
     ("cc-by-nd", "creative", "creative commons attribution no ?deriv(?:ative)?s?", "cc-by-nd-[0-9.]+"),
     ("cc-by", "creative", "creative commons attribution", "cc-by-[0-9.]+"),
 ]
+# Label, keyword and short name.  "Apache 2.0.52" and "Apache 2.4" are web servers.
+SHORT_NAMES = [
+    ("agpl", "agpl", "(?:gnu )?agpl(?: ?v?[0-9]+)?"),
+    ("lgpl", "lgpl", "(?:gnu )?lgpl(?: ?v?[0-9]+)?"),
+    ("gpl", "gpl", "(?:gnu )?gpl(?: ?v?[0-9]+)?"),
+    ("fdl", "fdl", "(?:gnu fdl|gfdl)(?: ?v?[0-9]+)?"),
+    ("apache", "apache", "apache (?:version |v ?)?(?:1[.][01]|2[.]0)(?![.]?[0-9])"),
+    ("mit", "mit", "mit licen[sc]ed"),
+    ("apache", "apache", "apache licen[sc]ed"),
+    ("bsd", "bsd", "bsd licen[sc]ed"),
+    ("bsd", "clause", "(?:bsd [0-4] clause|[0-4] clause bsd)(?: licen[sc]e)?"),
+    ("mpl", "mpl", "mpl ?v?(?:1[.][01]|2[.]0)"),
+    ("epl", "epl", "epl ?v?[12][.]0"),
+    ("cddl", "cddl", "cddl"),
+    ("eupl", "eupl", "eupl"),
+    ("ofl", "ofl", "sil ofl"),
+    ("odbl", "odbl", "odbl"),
+    ("cc0", "cc0", "cc0"),
+    ("cc0", "zero", "cc zero"),
+    ("cc-by-nc", "by", "(?:cc|creative commons) by ?nc(?: ?(?:sa|nd))?"),
+    ("cc-by-sa", "by", "(?:cc|creative commons) by ?sa"),
+    ("cc-by-nd", "by", "(?:cc|creative commons) by ?nd"),
+    ("cc-by", "by", "(?:cc|creative commons) by"),
+]
+# Names that are also common words or other products, so they count only after "licensed under" and the like.
+PLAIN_NAMES = [("mit", "mit", "mit"), ("apache", "apache", "apache(?: ?v?[12])?"), ("bsd", "bsd", "bsd"), ("isc", "isc", "isc"),
+               ("zlib", "zlib", "zlib"), ("mpl", "mpl", "mpl"), ("epl", "epl", "epl"), ("ofl", "ofl", "ofl")]
+# Label, keyword and a sentence or address that only this license's text or notice has.
+SENTENCES = [
+    ("boost", "permission", "permission is hereby granted free of charge to any person or organi[sz]ation obtaining a copy"),
+    ("ofl", "permission", "permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("mit", "permission", "permission is hereby granted free of charge(?: to any person obtaining a copy)?"),
+    ("mit", "permission", "the above copyright notice and this permission notice shall be included in all copies"),
+    ("isc", "permission", "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd", "redistribution", "redistribution and use in source and binary forms"),
+    ("bsd", "endorse", "names of its contributors may be used to endorse or promote products derived from this software"),
+    ("apache", "writing", "unless required by applicable law or agreed to in writing software distributed under the licen[sc]e is distributed on an as is basis"),
+    ("mpl", "mpl", "if a copy of the mpl was not distributed with this file"),
+    ("zlib", "altered", "altered source versions must be plainly marked as such"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("cc0", "deed", "associated a work with this deed has dedicated the work to the public domain"),
+    ("cc0", "creativecommons", "creativecommons org publicdomain zero"),
+    ("cc-by-nc", "creativecommons", "creativecommons org licenses by nc(?: sa| nd)?"),
+    ("cc-by-sa", "creativecommons", "creativecommons org licenses by sa"),
+    ("cc-by-nd", "creativecommons", "creativecommons org licenses by nd"),
+    ("cc-by", "creativecommons", "creativecommons org licenses by"),
+    ("mit", "opensource", "opensource org licenses? mit"),
+    ("apache", "apache", "apache org licenses license [12]"),
+]
 # Confidence and wording around a name ({n}); the surest and longest wordings come first.
 WORDINGS = [
-    (1.0, "this (?:work|software|program|file|project|document|library|package) is licensed under (?:the )?{n}"),
-    (1.0, "permission is (?:hereby )?granted under (?:the terms of )?(?:the )?{n}"),
-    (0.98, "licensed under (?:the terms of )?(?:the )?{n}"),
-    (0.98, "released under (?:the terms of )?(?:the )?{n}"),
-    (0.98, "distributed under (?:the terms of )?(?:the )?{n}"),
-    (0.98, "published under (?:the terms of )?(?:the )?{n}"),
-    (0.95, "available under (?:the terms of )?(?:the )?{n}"),
-    (0.95, "(?:redistribute|modify) it under the terms of (?:the )?{n}"),
-    (0.9, "subject to (?:the terms of )?(?:the )?{n}"),
-    (0.9, "covered by (?:the )?{n}"),
+    (1.0, "this (?:work|software|program|file|project|document|library|package) is licensed under (?:the |an? )?{n}"),
+    (1.0, "permission is (?:hereby )?granted under (?:the terms of )?(?:the |an? )?{n}"),
+    (0.98, "licensed under (?:the terms of )?(?:the |an? )?{n}"),
+    (0.98, "released under (?:the terms of )?(?:the |an? )?{n}"),
+    (0.98, "distributed under (?:the terms of )?(?:the |an? )?{n}"),
+    (0.98, "published under (?:the terms of )?(?:the |an? )?{n}"),
+    (0.95, "available under (?:the terms of )?(?:the |an? )?{n}"),
+    (0.95, "(?:redistribute|modify) it under the terms of (?:the |an? )?{n}"),
+    (0.9, "subject to (?:the terms of )?(?:the |an? )?{n}"),
+    (0.9, "covered by (?:the |an? )?{n}"),
     (0.9, "{n} (?:version |v)?[0-9]+(?:[.][0-9]+)*"),
-    (0.7, "see (?:the )?{n}"),
+    (0.7, "see (?:the |an? )?{n}"),
     (0.6, "{n}"),
 ]
 SPACE = "[^0-9a-z]+"
 RULE_TYPE = "array<struct<keyword:string,rules:array<struct<rank:int,label:string,score:double,pattern:string>>>>"
-# What every keyword's text also contains; checked once per document.
-GATE = "licen[sc]|creative commons|spdx"
+# Every rule's matches contain one of these; looked for once per document, at the starts of words with a fitting letter.
+GATE = ("(?<![0-9a-z])(?=[acefglmoprstu0-4])(?:(?:un)?licen[sc]|spdx|creative ?commons|[al]?gpl|g?fdl|cddl|eupl|odbl|sil ofl|cc0|cc (?:by|zero)"
+        "|apache (?:v|[12])|[0-4] clause|[em]pl ?v?[12]|(?:under|terms of) (?:(?:the|an?) )?(?:mit|apache|bsd|isc|zlib|mpl|epl|ofl)"
+        "|permission (?:is hereby|notice|to use)|redistribution and use|endorse or promote|plainly marked|copy of the mpl|unencumbered|this deed)")
+
+
+def _spaced(pattern: str) -> str:
+    """The pattern with any separators in place of its spaces."""
+    return pattern.replace(" ?", f"(?:{SPACE})?").replace(" ", SPACE)
 
 
 def signature_rules() -> list[tuple[str, int, str, float, str]]:
     """Keyword, rank, label, confidence and pattern of every rule, in priority order."""
-    rules = [("spdx", label, 1.0, f"spdx license identifier {spdx}(?![0-9a-z])") for label, _, _, spdx in LICENSES]
-    rules += [(keyword, label, score, wording.replace("{n}", name) + "(?![0-9a-z])")
-              for score, wording in WORDINGS for label, keyword, name, _ in LICENSES]
-    return [(k, rank, label, score, "(?<![0-9a-z])" + pattern.replace(" ?", f"(?:{SPACE})?").replace(" ", SPACE))
-            for rank, (k, label, score, pattern) in enumerate(rules)]
+    names = [(label, keyword, name) for label, keyword, name, _ in LICENSES] + SHORT_NAMES
+    rules = [("spdx", label, 1.0, f"spdx license identifier {spdx}") for label, _, _, spdx in LICENSES]
+    rules += [(keyword, label, 1.0, sentence) for label, keyword, sentence in SENTENCES]
+    rules += [(keyword, label, score, wording.replace("{n}", name))
+              for score, wording in WORDINGS for label, keyword, name in names + (PLAIN_NAMES if score > 0.9 else [])]
+    return [(k, rank, label, score, f"(?<![0-9a-z]){_spaced(pattern)}(?![0-9a-z])") for rank, (k, label, score, pattern) in enumerate(rules)]
 
 
 def _rule_table() -> Column:
@@ -128,7 +186,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     found = words.select(
         "doc_id", F.size("words").cast("bigint").alias("n_words"),
         F.when(F.contains("low", F.lit("license")) & (F.size("words") > 1), places).otherwise(none).alias("places"),
-        F.when(F.col("low").rlike(GATE), F.flatten(F.transform(
+        F.when(F.col("low").rlike(_spaced(GATE)), F.flatten(F.transform(
             F.flatten(F.transform(F.filter(_rule_table(), lambda k: F.contains(F.col("low"), k["keyword"])), lambda k: k["rules"])),
             lambda rule: _matches(F.col("low"), rule)))).alias("detections"))
     judged = found.select("doc_id", "n_words", "places", F.array_sort(F.array_distinct(F.col("places.label"))).alias("base"),

@@ -63,6 +63,19 @@ def test_license_places(spark):
     assert found[5].labels == "bsd" and found[5].n_base == 0
 
 
+@pytest.mark.parametrize("with_end", ["", " and more"])
+def test_short_license_names_and_license_texts(spark, with_end):
+    expected = {
+        "Licensed under CC BY-NC 4.0.": "cc-by-nc", "Text: CC-BY": "cc-by", "(cc by-sa 3.0)": "cc-by-sa", "It is GPLv3": "gpl", "GNU LGPL v2.1": "lgpl",
+        "Code: Apache 2.0": "apache", "Released under MIT": "mit", "published under Creative\nCommons Attribution": "cc-by", "the MIT licence": "mit",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit", "BSD 3-Clause": "bsd",
+        "Redistribution and use in source and\nbinary forms, with or without modification": "bsd",
+        "see https://creativecommons.org/licenses/by-nc-sa/4.0/": "cc-by-nc",
+        "served by Apache 2.4.1": "", "Apache 2.0.52": "", "ein Haus mit Garten": "", "occupied by them": ""}
+    found = {r.doc_id: r.labels for r in license_scan.scan_licenses(documents(spark, [t + with_end for t in expected])).collect()}
+    assert {t: found[i] for i, t in enumerate(expected)} == expected
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
     "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
