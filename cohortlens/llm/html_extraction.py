@@ -35,6 +35,8 @@ BLOCK = {"address", "article", "aside", "blockquote", "body", "caption", "center
          "dt", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "head",
          "header", "hgroup", "hr", "html", "li", "main", "menu", "nav", "ol", "p", "pre", "section", "summary",
          "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
+# Elements that leave an open head open; any other one starts the body, as does text.
+HEAD_ONLY = {"base", "basefont", "bgsound", "link", "meta"}
 CONTAINERS = {"article", "body", "div", "main", "section", "td"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements that end when a sibling of the same kind starts.
@@ -97,7 +99,10 @@ def _below(path: str, step: str) -> str:
 
 
 def article_blocks(page: str) -> list[Block]:
-    """Text blocks in page order, without those of menus, forms, adverts and other frame elements."""
+    """Text blocks in page order, without those of menus, forms, adverts and other frame elements.
+
+    The tags of html, head and body may be missing; every block lies in a body.
+    """
     blocks: list[Block] = []
     # Open elements: tag, containers' paths, own path, in frame, in article, in link.
     stack: list[tuple] = [("", (), "", False, False, False)]
@@ -122,12 +127,37 @@ def article_blocks(page: str) -> list[Block]:
             if stack[i][0] in scopes:
                 return
 
-    end = 0
-    for m in TOKEN.finditer(page):
-        if m.start() > end and not stack[-1][3]:
-            text = html.unescape(page[end:m.start()])
+    def open_element(tag: str, attributes: dict) -> None:
+        _, paths, path, frame, article, link = stack[-1]
+        article = article or tag in ("article", "main")
+        path = _below(path, _step(tag, attributes)) if tag in BLOCK else path
+        stack.append((tag, (*paths[-30:], path) if tag in CONTAINERS else paths, path,
+                      frame or _around(tag, attributes, article), article, link or tag == "a"))
+
+    def in_body() -> bool:
+        return len(stack) > 2 and stack[2][0] == "body"
+
+    def add_text(text: str) -> None:
+        nonlocal linked
+        if not in_body():
+            if not text.strip():
+                return
+            start_body({})
+        if not stack[-1][3]:
+            text = html.unescape(text)
             parts.append(text)
             linked += len(text) if stack[-1][5] else 0
+
+    def start_body(attributes: dict) -> None:
+        del stack[2:]
+        if len(stack) == 1:
+            open_element("html", {})
+        open_element("body", attributes)
+
+    end = 0
+    for m in TOKEN.finditer(page):
+        if m.start() > end:
+            add_text(page[end:m.start()])
         end = m.end()
         tag = (m[3] or m[6] or "").lower()
         if not tag:
@@ -142,6 +172,10 @@ def article_blocks(page: str) -> list[Block]:
                 if stack[i][0] in BLOCK and tag not in BLOCK:
                     break
             continue
+        if tag == "html" and len(stack) > 1 or tag in ("head", "body") and in_body():
+            continue
+        if tag not in HEAD_ONLY | {"html", "head", "body"} and not in_body():
+            start_body({})
         if tag == "br":
             parts.append(" ")
         if tag in BLOCK:
@@ -154,13 +188,16 @@ def article_blocks(page: str) -> list[Block]:
         attributes = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(m[4] or m[7] or "")}
         if re.search(r"(?:^|\s)hidden(?:\s|/|$)", m[4] or ""):
             attributes["hidden"] = ""
-        _, paths, path, frame, article, link = stack[-1]
-        article = article or tag in ("article", "main")
-        path = _below(path, _step(tag, attributes)) if tag in BLOCK else path
-        stack.append((tag, (*paths[-30:], path) if tag in CONTAINERS else paths, path,
-                      frame or _around(tag, attributes, article), article, link or tag == "a"))
-    if end < len(page) and not stack[-1][3]:
-        parts.append(html.unescape(page[end:]))
+        if tag == "body":
+            start_body(attributes)
+            continue
+        if tag == "head":
+            del stack[2:]
+            if len(stack) == 1:
+                open_element("html", {})
+        open_element(tag, attributes)
+    if end < len(page):
+        add_text(page[end:])
     close_block()
     return blocks
 

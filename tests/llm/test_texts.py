@@ -31,6 +31,12 @@ def test_main_text_leaves_the_frame_out(spark):
     assert texts == [(1, article, len(article)), (1, article, len(article)), (2, article, len(article)), (3, "", 0), (4, "", 0), (5, "plain words", 11)]
 
 
+@pytest.mark.parametrize("start", ["<html><head><title>T</title><body>", "<!doctype html><title>T</title><meta charset=utf-8>", "<head><link rel=x>", ""])
+def test_pages_without_optional_tags_keep_their_article(start):
+    page = start + "<h1>Long walks</h1><p>One two three four five six seven.<div>Short.</div><p>Eight nine ten eleven twelve."
+    assert html_extraction.main_text(page)[0] == "Long walks\nOne two three four five six seven.\nShort.\nEight nine ten eleven twelve."
+
+
 def test_no_pages(spark):
     assert not html_extraction.extract_main_text(spark.createDataFrame([], "page_id bigint, url string, html string")).collect()
 
