@@ -58,13 +58,22 @@ HEADER_WORDS = {"header", "heading"}
 ARTICLE_WORDS = {"article", "body", "content", "entry", "main", "post", "story", "text"}
 
 
+class Container:
+    """An element that may hold the article, with the container around it and the worth of the text in it."""
+
+    __slots__ = ("path", "parent", "worth", "chosen")
+
+    def __init__(self, path: str, parent: Container | None):
+        self.path, self.parent, self.worth, self.chosen = path, parent, 0, False
+
+
 class Block:
-    """White-space-normalised text between two block boundaries, with its containers."""
+    """White-space-normalised text between two block boundaries, with its innermost container."""
 
-    __slots__ = ("text", "paths", "heading", "linked")
+    __slots__ = ("text", "container", "heading", "linked")
 
-    def __init__(self, text: str, paths: tuple, heading: bool, linked: int):
-        self.text, self.paths, self.heading, self.linked = text, paths, heading, linked
+    def __init__(self, text: str, container: Container, heading: bool, linked: int):
+        self.text, self.container, self.heading, self.linked = text, container, heading, linked
 
 
 def _around(tag: str, attributes: dict, in_article: bool) -> bool:
@@ -98,14 +107,15 @@ def _below(path: str, step: str) -> str:
     return f"{path}>{step}" if path else step
 
 
-def article_blocks(page: str) -> list[Block]:
-    """Text blocks in page order, without those of menus, forms, adverts and other frame elements.
+def article_blocks(page: str) -> tuple[list[Block], list[Container]]:
+    """Text blocks and containers in page order, without those of menus, forms, adverts and other frame elements.
 
     The tags of html, head and body may be missing; every block lies in a body.
     """
     blocks: list[Block] = []
-    # Open elements: tag, containers' paths, own path, in frame, in article, in link.
-    stack: list[tuple] = [("", (), "", False, False, False)]
+    containers: list[Container] = []
+    # Open elements: tag, innermost container, own path, in frame, in article, in link.
+    stack: list[tuple] = [("", None, "", False, False, False)]
     parts: list[str] = []
     linked = 0
 
@@ -128,11 +138,13 @@ def article_blocks(page: str) -> list[Block]:
                 return
 
     def open_element(tag: str, attributes: dict) -> None:
-        _, paths, path, frame, article, link = stack[-1]
+        _, container, path, frame, article, link = stack[-1]
         article = article or tag in ("article", "main")
         path = _below(path, _step(tag, attributes)) if tag in BLOCK else path
-        stack.append((tag, (*paths[-30:], path) if tag in CONTAINERS else paths, path,
-                      frame or _around(tag, attributes, article), article, link or tag == "a"))
+        if tag in CONTAINERS:
+            container = Container(path, container)
+            containers.append(container)
+        stack.append((tag, container, path, frame or _around(tag, attributes, article), article, link or tag == "a"))
 
     def in_body() -> bool:
         return len(stack) > 2 and stack[2][0] == "body"
@@ -199,16 +211,19 @@ def article_blocks(page: str) -> list[Block]:
     if end < len(page):
         add_text(page[end:])
     close_block()
-    return blocks
+    return blocks, containers
 
 
-def container_scores(blocks: list[Block]) -> dict[str, float]:
+def container_scores(blocks: list[Block], containers: list[Container]) -> dict[str, float]:
     """Share of the page's unlinked text in each container, weighted by how article-like its name is."""
     held: dict[str, float] = defaultdict(float)
     for b in blocks:
-        worth = max(0, len(b.text) - b.linked) * (3 if b.heading else 1)
-        for path in set(b.paths):
-            held[path] += worth
+        b.container.worth += max(0, len(b.text) - b.linked) * (3 if b.heading else 1)
+    # Inner containers come after outer ones, so each is complete when it is added to its parent.
+    for c in reversed(containers):
+        held[c.path] += c.worth
+        if c.parent:
+            c.parent.worth += c.worth
     total = max(held.values(), default=0)
     scores = {}
     for path, worth in held.items():
@@ -222,14 +237,21 @@ def container_scores(blocks: list[Block]) -> dict[str, float]:
     return scores
 
 
+def _inside(blocks: list[Block], containers: list[Container], path: str | None) -> list[Block]:
+    """The blocks that lie in a container with this path, at any depth."""
+    for c in containers:
+        c.chosen = c.path == path or c.parent is not None and c.parent.chosen
+    return [b for b in blocks if b.container.chosen]
+
+
 def main_text(page: str | None, host_path: str | None = None) -> tuple[str, str]:
     """The article's text and the path it was read from."""
-    blocks = article_blocks(page or "")
-    inside = [b for b in blocks if host_path in b.paths] if host_path else []
+    blocks, containers = article_blocks(page or "")
+    inside = _inside(blocks, containers, host_path) if host_path else []
     if not inside:
-        scores = container_scores(blocks)
+        scores = container_scores(blocks, containers)
         host_path = max(scores, key=lambda p: (scores[p], p), default=None)
-        inside = [b for b in blocks if host_path in b.paths] if host_path else blocks
+        inside = _inside(blocks, containers, host_path) if host_path else blocks
     return "\n".join(b.text for b in inside), host_path or ""
 
 
@@ -237,7 +259,7 @@ def _votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         sums: dict = defaultdict(float)
         for host, page in zip(batch["host"], batch["html"]):
-            for path, score in container_scores(article_blocks(page or "")).items():
+            for path, score in container_scores(*article_blocks(page or "")).items():
                 sums[host, path] += score
         yield pd.DataFrame([(h, p, s) for (h, p), s in sums.items()], columns=["host", "path", "score"])
 

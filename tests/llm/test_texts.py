@@ -37,6 +37,11 @@ def test_pages_without_optional_tags_keep_their_article(start):
     assert html_extraction.main_text(page)[0] == "Long walks\nOne two three four five six seven.\nShort.\nEight nine ten eleven twelve."
 
 
+def test_depth_does_not_cut_an_article():
+    page = "<body><article>" + "".join(f"<div>Part {i} of the text." for i in range(200))
+    assert html_extraction.main_text(page, "html>body>article")[0].split("\n") == [f"Part {i} of the text." for i in range(200)]
+
+
 def test_no_pages(spark):
     assert not html_extraction.extract_main_text(spark.createDataFrame([], "page_id bigint, url string, html string")).collect()
 
