@@ -41,6 +41,14 @@ def small_side(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(table) if table.count() <= max_rows else table
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name`` with as many underscores in front as make it none of the columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z only; other letters keep their case."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -5,8 +5,8 @@ beside an address can tell whose it is even where the address is gone, so
 the corpus is asked how much a term reveals: with p(t) the part of texts that
 have a term and p(v) the part that have a value, the pointwise mutual
 information of both is at most -log p(v), reached when the term never occurs
-without the value.  Terms that come close to it, in enough different
-surroundings, count as personal data wherever they stand.
+without the value.  Terms that come close to it, in enough independent
+texts, count as personal data wherever they stand.
 """
 
 from __future__ import annotations
@@ -24,11 +24,13 @@ PATTERNS = {
 }
 TERM = "term"
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
-# Characters on each side of a value whose words are weighed, and the letters of such a word.
-NEARBY, WORD = 60, r"(?<![\p{L}\p{N}])\p{L}{4,30}(?![\p{L}\p{N}])"
-# Different surroundings that a term and a value need together, the part of their joint mentions that these must be,
-# and the part of a value's information that a term may reveal.
-SURROUNDINGS, VARIED, DISCLOSED = 3, 0.5, 0.8
+WORD = r"(?<![\p{L}\p{N}])\p{L}{2,}(?![\p{L}\p{N}])"
+# Characters on each side of a value in which a word counts as standing beside it.
+NEARBY = 60
+# Independent texts that a term and a value need together, and the part of a value's information that a term may reveal.
+INDEPENDENT, DISCLOSED = 3.0, 0.8
+# A term farther from the value must share this much information with it over all texts (in nats), or chance could explain it.
+FAR_INFORMATION = 20.0
 SPANS = "array<struct<start:int,end:int>>"
 
 
@@ -68,71 +70,97 @@ def _named(kind: str) -> Column:
     return F.transform(f"_{kind}", lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
 
 
-def _mentions(docs: DataFrame) -> DataFrame:
-    """A row for each text, value and nearby word: text, value, term and ``beside``, the value's other neighbour."""
+def _words(text: Column | str) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
+
+
+def _independent(surroundings: DataFrame) -> DataFrame:
+    """How many texts with a value and term are independent, from rows of value, term, around and n.
+
+    This is the number of equally frequent surroundings that would repeat as
+    often as these do.  Edited copies of one text mostly share theirs, so a
+    thousand copies count hardly more than one, while six kinds of texts
+    count as six however often each occurs.
+    """
+    return surroundings.groupBy("value", "term").agg((F.pow(F.sum("n"), F.lit(2.0)) / F.sum(F.pow("n", F.lit(2.0)))).alias("independent"))
+
+
+def _mentions(texts: DataFrame) -> DataFrame:
+    """A row for each value in ``_text``: text, value, and the words ``before`` and ``after`` it."""
     # explode() would filter on the array's size first and so search every text twice; explode_outer() doesn't.
-    found = _with_personal_data(docs.select(F.coalesce("text", F.lit("")).alias("_text")))
     places = F.flatten(F.array(*[f"_{k}" for k in PATTERNS]))
-    each = common.stored(found.select("_text", F.explode_outer(places).alias("span")).where("span is not null").select(
-        F.xxhash64("_text").alias("text"),
-        F.xxhash64(F.lower(F.expr("substring(_text, span.start + 1, span.end - span.start)"))).alias("value"),
-        F.regexp_extract_all(F.lower(F.expr(f"substring(_text, greatest(span.start - {NEARBY}, 0) + 1, least(span.start, {NEARBY}))")), F.lit(WORD), 0).alias("before"),
-        F.regexp_extract_all(F.lower(F.expr(f"substring(_text, span.end + 1, {NEARBY})")), F.lit(WORD), 0).alias("after")), "private-values")
-    nearest = {"before": F.get("after", F.lit(0)), "after": F.get("before", F.size("before") - 1)}
-    sides = [each.select("text", "value", F.explode(side).alias("term"), F.coalesce(other, F.lit("")).alias("beside")) for side, other in nearest.items()]
-    return sides[0].union(sides[1])
+    found = _with_personal_data(texts).select("_text", F.explode_outer(places).alias("span")).where("span is not null")
+    return found.select(
+        F.xxhash64("_text").alias("text"), F.xxhash64(F.lower(F.expr("substring(_text, span.start + 1, span.end - span.start)"))).alias("value"),
+        _words(F.expr(f"substring(_text, greatest(span.start - {NEARBY}, 0) + 1, least(span.start, {NEARBY}))")).alias("before"),
+        _words(F.expr(f"substring(_text, span.end + 1, {NEARBY})")).alias("after"))
 
 
 def revealing_terms(docs: DataFrame, disclosed: float = DISCLOSED) -> DataFrame:
     """Terms of ``docs`` (text) that reveal a value found in them: term and ``disclosure``, from 0 to 1.
 
-    Equal texts count once.  Mentions whose surroundings mostly repeat, as in
-    edited copies of one text, are no evidence.
+    A term is a word of two letters or more, anywhere in a text with the
+    value.  It needs ``INDEPENDENT`` texts, judged by the word on the other
+    side of the value or by the text's least shingle.
     """
-    mentions = common.stored(_mentions(docs).distinct(), "private-mentions")
-    pairs = (mentions.groupBy("value", "term", "beside").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("value", "term").agg(F.count(F.lit(1)).alias("surroundings"), F.sum("n").alias("together"))
-             .where((F.col("surroundings") >= SURROUNDINGS) & (F.col("surroundings") >= VARIED * F.col("together"))))
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("_text"))
+    mentions = common.stored(_mentions(texts).distinct(), "private-mentions")
+    often = mentions.select("text", "value").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") >= INDEPENDENT)
+    mentions = common.stored(mentions.join(common.small_side(common.stored(often.select("value"), "private-repeated")), "value"), "private-mentions")
+    none = mentions.select(F.lit("").alias("term"), F.lit(0.0).alias("disclosure")).where("false")
+    if not mentions.take(1):
+        return none
+
+    nearest = {"before": F.get("after", F.lit(0)), "after": F.get("before", F.size("before") - 1)}
+    near = [mentions.select("text", "value", F.explode(F.array_distinct(side)).alias("term"), F.coalesce(other, F.lit("")).alias("around")) for side, other in nearest.items()]
+    near = _independent(near[0].union(near[1]).distinct().groupBy("value", "term", "around").agg(F.count(F.lit(1)).alias("n")))
+
+    values = common.stored(mentions.select("text", "value").distinct(), "private-values")
+    held = texts.withColumn("text", F.xxhash64("_text")).join(common.small_side(common.stored(values.select("text").distinct(), "private-texts")), "text", "left_semi")
+    words = _words("_text")
+    held = common.stored(held.select("text", F.array_distinct(words).alias("terms"), F.coalesce(F.array_min(common.shingle_hashes(words)), F.lit(0)).alias("around"))
+                         .groupBy("text").agg(F.first("terms").alias("terms"), F.first("around").alias("around"), F.count(F.lit(1)).alias("copies")), "private-words")
+    each = (held.join(values, "text").select("value", "around", "copies", F.explode("terms").alias("term"))
+            .groupBy("value", "term", "around").agg(F.count(F.lit(1)).alias("n"), F.sum("copies").alias("copies")))
+    each = common.stored(each, "private-pairs")
+    with_value = held.join(values, "text").groupBy("value").agg(F.sum("copies").alias("with_value"))
+    information = F.log(F.greatest(F.lit(2.0), F.lit(float(texts.count())) / F.col("with_value")))
+    pairs = (each.groupBy("value", "term").agg(F.sum("copies").alias("together"), F.sum("n").alias("texts")).where(F.col("texts") >= INDEPENDENT)
+             .join(_independent(each), ["value", "term"]).join(near.withColumnRenamed("independent", "beside"), ["value", "term"], "left")
+             .join(with_value, "value").withColumn("information", information)
+             .where((F.col("beside") >= INDEPENDENT)
+                    | (F.col("independent") >= INDEPENDENT) & (F.col("beside").isNotNull() | (F.col("independent") * F.col("information") >= FAR_INFORMATION))))
     pairs = common.stored(pairs, "private-pairs")
     if not pairs.take(1):
-        return pairs.select("term", F.lit(0.0).alias("disclosure"))
-    with_value = mentions.select("text", "value").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
-    texts = docs.select(F.coalesce("text", F.lit("")).alias("_text"))
-    with_term = (_term_places(texts.select(F.xxhash64("_text").alias("text"), "_text"), pairs.select("term").distinct())
-                 .groupBy("term").agg(F.count(F.lit(1)).alias("with_term")))
-    total = texts.agg(F.approx_count_distinct("_text")).first()[0]
-    information = F.log(F.greatest(F.lit(2.0), F.lit(float(total)) / F.col("with_value")))
-    share = 1 - F.log(F.greatest(F.lit(1.0), F.col("with_term") / F.col("together"))) / information
-    judged = pairs.join(with_value, "value").join(with_term, "term").withColumn("disclosure", share)
+        return none
+    # Counted for all words before the join, which so has one row for each pair.
+    with_term = texts.select(F.explode_outer(F.array_distinct(words)).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    share = 1 - F.log(F.greatest(F.lit(1.0), F.col("with_term") / F.col("together"))) / F.col("information")
+    judged = with_term.join(common.small_side(pairs), "term").withColumn("disclosure", share)
     return common.stored(judged.where(F.col("disclosure") >= disclosed).groupBy("term").agg(F.max("disclosure").alias("disclosure")), "revealing-terms")
 
 
-def _term_places(rows: DataFrame, terms: DataFrame) -> DataFrame:
-    """Which of the ``terms`` each row's ``_text`` has, once for each combination of the other columns."""
-    words = F.explode_outer(F.array_distinct(F.regexp_extract_all(F.lower("_text"), F.lit(WORD), 0)))
-    return (rows.withColumn("term", words).drop("_text")
-            .join(common.small_side(common.stored(terms, "terms")), "term", "left_semi").distinct())
-
-
-def find_personal_data(docs: DataFrame, disclosed: float = DISCLOSED) -> DataFrame:
-    """``docs`` (doc_id, text and others) with ``_spans``: kind, start and end of all personal data.
+def find_personal_data(docs: DataFrame, disclosed: float = DISCLOSED, into: str = "_spans") -> DataFrame:
+    """``docs`` (text and others) with ``into``: kind, start and end of all personal data.
 
     Spans are in order of kind (e-mail, IP, card, phone, revealing term) and
     start, count characters from 0 and may overlap between kinds.  Null and
-    empty texts have none.  Rows and their other columns stay as they are.
+    empty texts have none.  Rows and their other columns stay as they are; a
+    column named like ``into`` is replaced.
     """
     terms = revealing_terms(docs, disclosed)
-    rows = docs.withColumn("_text", F.coalesce("text", F.lit("")))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), F.coalesce("text", F.lit("")).alias("_text"))
     if terms.take(1):
-        held = _term_places(rows.select(F.coalesce("doc_id", F.lit(0)).alias("_id"), "_text"), terms.select("term")).groupBy("_id").agg(
+        words = rows.select(F.xxhash64("_text").alias("_id"), F.explode_outer(F.array_distinct(_words("_text"))).alias("term"))
+        held = words.join(common.small_side(terms.select("term")), "term", "left_semi").groupBy("_id").agg(
             F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join(F.array_sort(F.collect_set("term")), "|"), F.lit(r")(?![\p{L}\p{N}])")).alias("_pattern"))
-        rows = rows.withColumn("_id", F.coalesce("doc_id", F.lit(0))).join(common.small_side(common.stored(held, "term-rows")), "_id", "left").drop("_id")
+        rows = rows.withColumn("_id", F.xxhash64("_text")).join(common.small_side(common.stored(held, "term-rows")), "_id", "left").drop("_id")
         hits = F.coalesce(F.regexp_extract_all("_text", F.col("_pattern"), 0), F.array().cast("array<string>"))
         rows = rows.withColumn("_hits", hits).withColumn(f"_{TERM}", _spans(TERM, F.col("_text"), F.col("_hits"), F.col("_pattern"))).drop("_hits", "_pattern")
     else:
         rows = rows.withColumn(f"_{TERM}", F.array().cast(SPANS))
-    kinds = [*PATTERNS, TERM]
-    return _with_personal_data(rows).withColumn("_spans", F.concat(*map(_named, kinds))).drop("_text", *[f"_{k}" for k in kinds])
+    kept = [F.col(f"_row.`{c}`") for c in docs.columns if c.lower() != into.lower()]
+    return _with_personal_data(rows).select(*kept, F.concat(*map(_named, [*PATTERNS, TERM])).alias(into))
 
 
 def sanitised_text(text: Column, spans: Column) -> Column:

@@ -4,6 +4,7 @@ All texts, addresses and numbers here are made up for the tests.
 """
 
 import hashlib
+import random
 import re
 
 import pytest
@@ -123,6 +124,31 @@ def test_terms_that_reveal_an_address_are_removed(spark):
     assert clean[10] == texts[10]
 
 
+@pytest.mark.parametrize("n, name", [(6, "Kim"), (60, "Zebulon"), (2000, "Kim")])
+def test_names_beside_an_address_are_found_in_any_number_of_texts(spark, n, name):
+    around = ["monday", "budget", "garden", "winter", "printer", "holiday"]
+    texts = [f"{around[i % 6]} {name} wrote from one@corp.example {around[i // 6 % 6 - i % 6]} again" for i in range(n)]
+    texts += [f"{v} wrote from the {w} again {i}" for i in range(n) for v in around[:2] for w in around]
+    found = {r.term for r in privacy.revealing_terms(documents(spark, texts)).collect()}
+    assert name.lower() in found and not found & {"monday", "wrote", "again"}
+
+
+def test_names_far_from_an_address_and_edited_copies(spark):
+    draw = random.Random(4)
+    filler = lambda k: " ".join("".join(draw.choices("aeioulnrst", k=5)) for _ in range(k))
+    signed = [f"Zebulon {filler(40)} call +49 30 5550 1234 {filler(3)}" for _ in range(12)]
+    base = f"Quentin {filler(200)} mail q@corp.example {filler(60)}".split()
+    copies = [" ".join(w if draw.random() > 0.03 else filler(1) for w in base) for _ in range(150)]
+    found = {r.term for r in privacy.revealing_terms(documents(spark, signed + copies + [f"call {filler(50)}" for _ in range(300)])).collect()}
+    assert found == {"zebulon"}
+
+
+def test_columns_named_like_working_columns_stay(spark):
+    rows = spark.createDataFrame([(1, "a@b.cd", "x", "y", "z")], "doc_id int, text string, _text string, term string, _row string")
+    found = privacy.find_personal_data(rows, into="__spans")
+    assert found.columns == [*rows.columns, "__spans"] and found.drop("__spans").collect() == rows.collect()
+
+
 @pytest.mark.parametrize("scan", [license_scan.scan_licenses, privacy.find_personal_data, fingerprints.compare_with_next])
 def test_no_documents(spark, scan):
     assert not scan(spark.createDataFrame([], DOCS)).collect()
