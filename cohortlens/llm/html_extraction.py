@@ -44,8 +44,8 @@ SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
             "th": {"td", "th"}, "option": {"option"}}
 SCOPES = {"ul", "ol", "menu", "dl", "table"}
 
-# Elements, roles and class or id words of everything around an article.
-AROUND_TAGS = {"aside", "button", "dialog", "footer", "form", "head", "menu", "nav"}
+# Elements, roles and class or id names of everything around an article.
+AROUND_TAGS = {"aside", "button", "dialog", "footer", "head", "menu", "nav"}
 AROUND_ROLES = {"alert", "banner", "complementary", "contentinfo", "dialog", "form", "navigation", "search"}
 AROUND_WORDS = {
     "ad", "ads", "adsense", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment",
@@ -54,7 +54,9 @@ AROUND_WORDS = {
     "pagination", "popup", "promo", "promotion", "recommended", "related", "replies", "respond", "search", "share",
     "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "subscription", "toolbar", "topbar",
     "widget"}
+COMMENT_WORDS = {"comment", "comments", "disqus", "replies", "respond"}
 HEADER_WORDS = {"header", "heading"}
+TITLE_WORDS = {"article", "entry", "post"}
 ARTICLE_WORDS = {"article", "body", "content", "entry", "main", "post", "story", "text"}
 
 
@@ -67,6 +69,27 @@ class Container:
         self.path, self.parent, self.worth, self.chosen = path, parent, 0, False
 
 
+class Frame:
+    """An element that by its name belongs to the page's frame, with the unlinked text in it and in articles in it.
+
+    ``doubt`` tells how sure the name is: 0 can't be anything else, 1 is
+    overruled by an article with most of the page's text, 2 by most of the
+    text outside frames of less doubt (``open_text``).
+    """
+
+    __slots__ = ("parent", "doubt", "sure", "text", "open_text", "article", "real")
+
+    def __init__(self, parent: Frame | None, doubt: int):
+        self.parent, self.doubt, self.sure = parent, doubt, doubt < 2 or parent is not None and parent.sure
+        self.text = self.open_text = self.article = 0
+        self.real = True
+
+    def add(self, text: int, open_text: int, article: int) -> None:
+        self.text += text
+        self.open_text += open_text
+        self.article += article
+
+
 class Block:
     """White-space-normalised text between two block boundaries, with its innermost container."""
 
@@ -76,22 +99,38 @@ class Block:
         self.text, self.container, self.heading, self.linked = text, container, heading, linked
 
 
-def _around(tag: str, attributes: dict, in_article: bool) -> bool:
-    """Whether an element belongs to the page's frame instead of its article."""
+def _frame_doubt(tag: str, attributes: dict, in_article: bool) -> int | None:
+    """How doubtful it is that an element belongs to the page's frame (see ``Frame``); none if nothing speaks for it."""
+    if tag == "head":
+        return 0
+    if attributes:
+        if "hidden" in attributes or attributes.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", attributes.get("style", ""), re.I):
+            return 0
     if tag in AROUND_TAGS or attributes.get("role", "").lower() in AROUND_ROLES:
-        return True
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true":
-        return True
-    if re.search(r"display\s*:\s*none", attributes.get("style", ""), re.I):
-        return True
-    if tag in ("html", "body", "article", "main") and "comment" not in attributes.get("class", ""):
-        return False
-    named = re.sub(r"([a-z])([A-Z])", r"\1 \2", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-    words = set(re.split(r"[^a-z]+", named.lower()))
-    if words & AROUND_WORDS:
-        return True
+        return 1
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}" if attributes else ""
+    if tag in ("html", "body", "article", "main") and "comment" not in names:
+        return None
+    words = set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower())) if names != " " else set()
+    if words & COMMENT_WORDS or AROUND_WORDS & set(names.lower().split()):
+        return 1
     # An article's own header holds its title; any other header is the site's.
-    return not in_article and (tag == "header" or tag not in HEADINGS and bool(words & HEADER_WORDS))
+    if not in_article and not words & TITLE_WORDS and (tag == "header" or tag not in HEADINGS and words & HEADER_WORDS):
+        return 1
+    return 2 if tag == "form" or words & AROUND_WORDS else None
+
+
+def _judge_frames(frames: list[Frame], page: Frame) -> None:
+    """Decide which frames are real; ``page`` holds the sums of the whole page."""
+    for f in reversed(frames):
+        if f.parent:
+            f.parent.add(f.text, f.open_text, f.article)
+    for f in frames:
+        if f.doubt == 1:
+            overruled = f.article > 0 and 2 * f.text > page.text
+        else:
+            overruled = f.doubt == 2 and (2 * f.open_text > page.open_text or 2 * f.article > page.article)
+        f.real = not overruled or f.parent is not None and f.parent.real
 
 
 def _step(tag: str, attributes: dict) -> str:
@@ -114,19 +153,19 @@ def article_blocks(page: str) -> tuple[list[Block], list[Container]]:
     """
     blocks: list[Block] = []
     containers: list[Container] = []
-    # Open elements: tag, innermost container, own path, in frame, in article, in link.
-    stack: list[tuple] = [("", None, "", False, False, False)]
-    parts: list[str] = []
-    linked = 0
+    frames: list[Frame] = []
+    # Open elements: tag, innermost container, own path, innermost frame, in article, in link.
+    stack: list[tuple] = [("", None, "", None, False, False)]
+    # Texts since the last block boundary, each with its frame and whether it is linked; then all such runs.
+    parts: list[tuple[str, Frame | None, bool]] = []
+    runs: list[tuple[list, Container, bool]] = []
+    whole = Frame(None, 2)
 
     def close_block() -> None:
-        nonlocal linked
+        nonlocal parts
         if parts:
-            text = " ".join("".join(parts).split())
-            if text:
-                blocks.append(Block(text, stack[-1][1], any(s[0] in HEADINGS for s in stack[-3:]), linked))
-            parts.clear()
-            linked = 0
+            runs.append((parts, stack[-1][1], any(s[0] in HEADINGS for s in stack[-3:])))
+            parts = []
 
     def pop_to(tags: set, scopes: set) -> None:
         for i in range(len(stack) - 1, 0, -1):
@@ -144,21 +183,29 @@ def article_blocks(page: str) -> tuple[list[Block], list[Container]]:
         if tag in CONTAINERS:
             container = Container(path, container)
             containers.append(container)
-        stack.append((tag, container, path, frame or _around(tag, attributes, article), article, link or tag == "a"))
+        if frame is None or frame.doubt:
+            doubt = _frame_doubt(tag, attributes, article)
+            if doubt is not None:
+                frame = Frame(frame, doubt)
+                frames.append(frame)
+        stack.append((tag, container, path, frame, article, link or tag == "a"))
 
     def in_body() -> bool:
         return len(stack) > 2 and stack[2][0] == "body"
 
     def add_text(text: str) -> None:
-        nonlocal linked
         if not in_body():
             if not text.strip():
                 return
             start_body({})
-        if not stack[-1][3]:
-            text = html.unescape(text)
-            parts.append(text)
-            linked += len(text) if stack[-1][5] else 0
+        _, _, _, frame, article, link = stack[-1]
+        if frame and not frame.doubt:
+            return
+        text = html.unescape(text)
+        parts.append((text, frame, link))
+        if not link and not text.isspace():
+            for f in (whole, frame) if frame else (whole,):
+                f.add(len(text), 0 if frame and frame.sure else len(text), len(text) if article else 0)
 
     def start_body(attributes: dict) -> None:
         del stack[2:]
@@ -189,7 +236,7 @@ def article_blocks(page: str) -> tuple[list[Block], list[Container]]:
         if tag not in HEAD_ONLY | {"html", "head", "body"} and not in_body():
             start_body({})
         if tag == "br":
-            parts.append(" ")
+            parts.append((" ", None, False))
         if tag in BLOCK:
             close_block()
             pop_to({"p"}, BLOCK - {"p"})
@@ -211,6 +258,13 @@ def article_blocks(page: str) -> tuple[list[Block], list[Container]]:
     if end < len(page):
         add_text(page[end:])
     close_block()
+
+    _judge_frames(frames, whole)
+    for run, container, heading in runs:
+        kept = [(text, link) for text, frame, link in run if frame is None or not frame.real]
+        text = " ".join("".join([t for t, _ in kept]).split())
+        if text:
+            blocks.append(Block(text, container, heading, sum(len(t) for t, link in kept if link)))
     return blocks, containers
 
 

@@ -38,6 +38,16 @@ def test_pages_without_optional_tags_keep_their_article(start):
     assert html_extraction.main_text(page)[0] == "Long walks\nOne two three four five six seven.\nShort.\nEight nine ten eleven twelve."
 
 
+@pytest.mark.parametrize("start, end", [
+    ("<form action=/all>", "</form>"), ("<div class='content-sidebar-wrap'>", "</div>"), ("<div id='content' class='with-sidebar'>", "</div>"),
+    ("<div class='page no-sidebar'>", "</div>"), ("<div class='social-science'><article>", "</article></div>"), ("<div>", "</div>")])
+def test_names_that_only_sound_like_a_frame_keep_the_article(start, end):
+    article = "<header class='entry-header'><h1>Long walks</h1></header><p>One two three four five six seven.<p>Eight nine ten eleven twelve."
+    around = ("<nav><a href=/>Home</a> and more</nav>", "<div class='widget-area'>Popular words</div><form>Sign up now <input name=mail></form><div class=post-comments>" + "I like it. " * 40 + "</div>")
+    page = f"<body>{around[0]}{start}{article}{end}{around[1]}"
+    assert html_extraction.main_text(page)[0] == "Long walks\nOne two three four five six seven.\nEight nine ten eleven twelve."
+
+
 def test_depth_does_not_cut_an_article():
     page = "<body><article>" + "".join(f"<div>Part {i} of the text." for i in range(200))
     assert html_extraction.main_text(page, "html>body>article")[0].split("\n") == [f"Part {i} of the text." for i in range(200)]
