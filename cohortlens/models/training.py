@@ -15,14 +15,14 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier,
                                        RandomForestClassificationModel, RandomForestClassifier)
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.columns import require_columns
 from ..operators.metrics import rank_by_score
+from ..session import reliable_checkpoint
 from .features import FeatureSpec, fit_feature_spec
+from .search import search_settings
 
 LABEL = "default_next"
 SCORE = "p_hat"
@@ -39,6 +39,8 @@ SEARCH_GRID = {"rounds": (100, 200, 300), "depth": (3, 4, 5), "step": (0.01, 0.0
 SEARCH_TRIES = 15
 SEARCH_SEED = 42
 SEARCH_FOLDS = 3
+# Rows of one partition while boosted trees are fitted: every tree takes several jobs, so few tasks are faster.
+BOOSTED_PARTITION_ROWS = 100_000
 
 
 @dataclass
@@ -97,16 +99,21 @@ def boosted_estimator(setting: dict) -> GBTClassifier:
                          minInstancesPerNode=int(setting["min_leaf"]))
 
 
+def _fit_boosted(data: DataFrame, setting: dict) -> GBTClassificationModel:
+    rows = data.persist(StorageLevel.MEMORY_AND_DISK)
+    packed = rows.coalesce(-(-rows.count() // BOOSTED_PARTITION_ROWS) or 1).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return boosted_estimator(setting).fit(packed)
+    finally:
+        packed.unpersist()
+        rows.unpersist()
+
+
 def train_boosted(train: DataFrame, setting: dict | None = None) -> DefaultModel:
     """Gradient-boosted trees; numbers are passed without mean filling."""
     require_columns(train, [LABEL], "train_boosted")
     spec = fit_feature_spec(train, impute=False)
-    data = _training_frame(train, spec).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = boosted_estimator(setting or BOOSTED_PARAMS).fit(data)
-    finally:
-        data.unpersist()
-    return DefaultModel("boosted", spec, model)
+    return DefaultModel("boosted", spec, _fit_boosted(_training_frame(train, spec), setting or BOOSTED_PARAMS))
 
 
 def sample_settings(n: int = SEARCH_TRIES, seed: int = SEARCH_SEED) -> list[dict]:
@@ -128,32 +135,14 @@ def stratified_folds(df: DataFrame, k: int = SEARCH_FOLDS, label: str = LABEL, k
     return ranked.withColumn("fold", F.pmod(F.col("rank"), F.lit(k)).cast("int")).drop("rank", "_n", "_h")
 
 
-def tune_boosted(train: DataFrame, settings: list[dict] | None = None, parallelism: int | None = None
-                 ) -> tuple[list[tuple[dict, float]], DefaultModel]:
+def tune_boosted(train: DataFrame, settings: list[dict] | None = None) -> tuple[list[tuple[dict, float]], DefaultModel]:
     """Mean k-fold ROC AUC of each setting; the best is refit on all training rows."""
     require_columns(train, [LABEL, KEY], "tune_boosted")
     settings = settings or sample_settings()
-    if parallelism is None:
-        parallelism = max(1, min(8, train.sparkSession.sparkContext.defaultParallelism))
     spec = fit_feature_spec(train, impute=False)
-    folded = stratified_folds(train.where(F.col(LABEL).isNotNull()))
-    data = _training_frame(folded, spec, extra=["fold"]).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        gbt = GBTClassifier(labelCol="label", featuresCol="features", seed=BOOSTED_SEED)
-        maps = []
-        for s in settings:
-            maps.append({gbt.maxIter: int(s["rounds"]), gbt.maxDepth: int(s["depth"]),
-                         gbt.stepSize: float(s["step"]), gbt.subsamplingRate: float(s["subsample"]),
-                         gbt.minInstancesPerNode: int(s["min_leaf"])})
-        evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
-                                                  metricName="areaUnderROC", numBins=0)
-        cv = CrossValidator(estimator=gbt, estimatorParamMaps=maps, evaluator=evaluator,
-                            numFolds=SEARCH_FOLDS, foldCol="fold", parallelism=parallelism,
-                            collectSubModels=False)
-        cv_model = cv.fit(data)
-        scores = list(cv_model.avgMetrics)
-        best = max(range(len(settings)), key=lambda i: scores[i])
-        refit = boosted_estimator(settings[best]).fit(data.drop("fold"))
-    finally:
-        data.unpersist()
+    rows = reliable_checkpoint(stratified_folds(train.where(F.col(LABEL).isNotNull())).select(
+        F.col(KEY).alias("key"), F.col(LABEL).cast("double").alias("label"), spec.array().alias("features"), "fold"))
+    scores = search_settings(rows, settings, SEARCH_FOLDS, SEARCH_SEED)
+    best = max(range(len(settings)), key=lambda i: scores[i])
+    refit = _fit_boosted(rows.select("label", array_to_vector("features").alias("features")), settings[best])
     return list(zip(settings, scores)), DefaultModel("boosted", spec, refit)
