@@ -1,10 +1,10 @@
 """Feature selection and encoding for the default models.
 
 The encoder is fitted on training rows with two small aggregates: the
-levels of each string feature and the mean of each numeric feature.  It is
-applied as plain column expressions, so encoding runs inside whole-stage
-code generation and the fitted spec (levels, means) can be saved as JSON
-next to a model.
+levels of each string feature and the mean of each numeric feature.  Levels
+are looked up by a join with a level table and give sparse vectors, so their
+number has no limit but that of the model, which holds an entry for each.
+The fitted spec (levels, means) can be saved as JSON next to a model.
 
 Vector layout: for each string feature in column order, one 0/1 entry per
 training level (binary string order, NULL last; unseen values give all
@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import BooleanType, StringType
@@ -25,8 +26,6 @@ from pyspark.sql.types import BooleanType, StringType
 from ..functions.columns import missing_as_null
 from ..functions.leakage import column_reason, feature_columns
 
-# Most string levels one encoder may hold (one vector entry per level).
-MAX_LEVELS = 10_000
 # MLlib vectors may not hold NaN; without imputation a missing number is sent
 # to this value below every real one, so trees can split it off on its own.
 MISSING_SENTINEL = -1.0e30
@@ -112,35 +111,57 @@ class FeatureSpec:
     def from_json(cls, text: str) -> "FeatureSpec":
         return cls(**json.loads(text))
 
-    def array(self) -> Column:
-        """The feature values as array<double>."""
-        entries = []
-        for c in self.strings:
-            col = F.col(c).cast("string")
-            for lvl in self.levels[c]:
-                hit = col.isNull() if lvl is None else (col == F.lit(lvl))
-                entries.append(F.when(hit, F.lit(1.0)).otherwise(F.lit(0.0)))
+    def _with_level_numbers(self, df: DataFrame) -> DataFrame:
+        """Add ``_level_<i>`` for string feature i: its level's number from 0, or the number of levels if unseen."""
+        for i, c in enumerate(self.strings):
+            known = [(_level_key(level), number) for number, level in enumerate(self.levels[c])]
+            # A fitted model has an entry for each level too, so every task that uses it can hold the table.
+            table = df.sparkSession.createDataFrame(known, f"_key_{i} string, _known_{i} int")
+            value = F.col(f"`{c}`").cast("string")
+            df = (df.join(F.broadcast(table), F.coalesce(F.concat(F.lit("="), value), F.lit("")) == F.col(f"_key_{i}"), "left")
+                  .withColumn(f"_level_{i}", F.coalesce(f"_known_{i}", F.lit(len(known)))).drop(f"_key_{i}", f"_known_{i}"))
+        return df
+
+    def _numbers(self) -> Column:
+        """The numeric features as array<double>, missing ones filled."""
+        filled = []
         for c in self.numerics:
-            if c in self.booleans:
-                v = F.col(c).cast("int").cast("double")
-            else:
-                v = missing_as_null(F.col(c).cast("double"))
-            fill = F.lit(self.means[c]) if self.impute else F.lit(MISSING_SENTINEL)
-            entries.append(F.coalesce(v, fill))
-        return F.array(*entries)
+            v = F.col(f"`{c}`").cast("int").cast("double") if c in self.booleans else missing_as_null(F.col(f"`{c}`").cast("double"))
+            filled.append(F.coalesce(v, F.lit(self.means[c] if self.impute else MISSING_SENTINEL)))
+        return F.array(*filled).cast("array<double>")
 
-    def vector(self) -> Column:
-        return array_to_vector(self.array())
+    def add_array(self, df: DataFrame, into: str = "features") -> DataFrame:
+        """``df`` with all feature values as array<double>."""
+        def indicators(i: int) -> Column:
+            return F.transform(F.sequence(F.lit(0), F.lit(len(self.levels[self.strings[i]]) - 1)), lambda n: (n == F.col(f"_level_{i}")).cast("double"))
+
+        held = [indicators(i) for i, c in enumerate(self.strings) if self.levels[c]]
+        encoded = self._with_level_numbers(df).withColumn(into, F.concat(*held, self._numbers()))
+        return encoded.drop(*[f"_level_{i}" for i in range(len(self.strings))])
+
+    def add_vector(self, df: DataFrame, into: str = "features") -> DataFrame:
+        """``df`` with all feature values as an MLlib vector, sparse where that is smaller."""
+        held = [i for i, c in enumerate(self.strings) if self.levels[c]]
+        numbered = self._with_level_numbers(df).withColumn("_numbers", array_to_vector(self._numbers()))
+        if held:
+            # The last number stands for unseen levels; the encoder leaves its entry out.
+            encoder = OneHotEncoder(inputCols=[f"_level_{i}" for i in held], outputCols=[f"_hot_{i}" for i in held], dropLast=True)
+            most = df.sparkSession.createDataFrame([tuple(len(self.levels[self.strings[i]]) for i in held)], ", ".join(f"_level_{i} int" for i in held))
+            numbered = encoder.fit(most).transform(numbered)
+        vectors = VectorAssembler(inputCols=[*[f"_hot_{i}" for i in held], "_numbers"], outputCol=into).transform(numbered)
+        return vectors.drop("_numbers", *[f"{kind}_{i}" for i in range(len(self.strings)) for kind in ("_level", "_hot")])
+
+
+def _level_key(level: str | None) -> str:
+    """A join key that tells a null level from an empty one."""
+    return "" if level is None else f"={level}"
 
 
 def fit_feature_spec(train: DataFrame, impute: bool = True, extra_excluded=()) -> FeatureSpec:
     """Fit levels and means on training rows (two small aggregates)."""
     strings, others = split_features(train, extra_excluded)
-    levels_rows = string_levels(train, strings).limit(MAX_LEVELS + 1).collect()
-    if len(levels_rows) > MAX_LEVELS:
-        raise ValueError(f"more than {MAX_LEVELS} string levels; too many for one-hot encoding")
     levels = {c: [] for c in strings}
-    for r in sorted(levels_rows, key=lambda r: (r.column_name, r.position)):
+    for r in sorted(string_levels(train, strings).collect(), key=lambda r: (r.column_name, r.position)):
         levels[r.column_name].append(r.level)
     means = {r.column_name: r.mean for r in numeric_means(train, others).collect()}
     numerics = [c for c in others if c in means]

@@ -13,22 +13,23 @@ import random
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier,
-                                       RandomForestClassificationModel, RandomForestClassifier)
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.columns import require_columns
 from ..operators.metrics import rank_by_score
-from ..session import reliable_checkpoint
 from .features import FeatureSpec, fit_feature_spec
 from .search import search_settings
 
 LABEL = "default_next"
 SCORE = "p_hat"
 KEY = "record_id"
-# Random forest of the default model.
-FOREST_PARAMS = {"numTrees": 600, "maxDepth": 4, "minInstancesPerNode": 200,
+# Random forest of the default model.  Its trees fit the 0/1 label as a number: for two classes variance picks the
+# same splits as the Gini impurity, but MLlib's classification trees drop every split whose two sides have the same
+# majority, and so nearly all splits that tell 5 % from 20 % of defaults.
+FOREST_PARAMS = {"impurity": "variance", "numTrees": 600, "maxDepth": 4, "minInstancesPerNode": 200,
                  "featureSubsetStrategy": "sqrt", "seed": 3}
 # Gradient-boosted trees of the default model.
 BOOSTED_PARAMS = {"rounds": 100, "depth": 3, "step": 0.1, "subsample": 0.8, "min_leaf": 20}
@@ -45,18 +46,18 @@ BOOSTED_PARTITION_ROWS = 100_000
 
 @dataclass
 class DefaultModel:
-    """A fitted MLlib classifier with the encoder its features came from."""
+    """Fitted MLlib trees with the encoder their features came from."""
 
     kind: str
     spec: FeatureSpec
-    model: RandomForestClassificationModel | GBTClassificationModel
+    model: RandomForestRegressionModel | GBTClassificationModel
 
     def score(self, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
         """Rows (or ``keep`` columns) with p_hat, the probability of class 1."""
         cols = df.columns if keep is None else keep
-        encoded = df.select(*cols, self.spec.vector().alias("features"))
-        scored = self.model.transform(encoded)
-        return scored.select(*cols, vector_to_array(F.col("probability"))[1].alias(SCORE))
+        scored = self.model.transform(self.spec.add_vector(df).select(*cols, "features"))
+        rate = F.col("prediction") if self.kind == "forest" else vector_to_array(F.col("probability"))[1]
+        return scored.select(*cols, rate.alias(SCORE))
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.model.write().overwrite().save(f"{path}/model")
@@ -66,17 +67,15 @@ class DefaultModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DefaultModel":
         meta = spark.read.json(f"{path}/encoder").first()
-        loader = RandomForestClassificationModel if meta.kind == "forest" else GBTClassificationModel
+        loader = RandomForestRegressionModel if meta.kind == "forest" else GBTClassificationModel
         return cls(kind=meta.kind, spec=FeatureSpec.from_json(meta.spec), model=loader.load(f"{path}/model"))
 
     def feature_names(self) -> list[str]:
         return self.spec.names()
 
 
-def _training_frame(train: DataFrame, spec: FeatureSpec, extra: list[str] | None = None) -> DataFrame:
-    cols = [F.col(LABEL).cast("double").alias("label"), spec.vector().alias("features")]
-    cols += [F.col(c) for c in (extra or [])]
-    return train.where(F.col(LABEL).isNotNull()).select(*cols)
+def _training_frame(train: DataFrame, spec: FeatureSpec) -> DataFrame:
+    return spec.add_vector(train.where(F.col(LABEL).isNotNull())).select(F.col(LABEL).cast("double").alias("label"), "features")
 
 
 def train_forest(train: DataFrame, params: dict | None = None) -> DefaultModel:
@@ -85,7 +84,7 @@ def train_forest(train: DataFrame, params: dict | None = None) -> DefaultModel:
     spec = fit_feature_spec(train, impute=True)
     data = _training_frame(train, spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rf = RandomForestClassifier(labelCol="label", featuresCol="features", **(params or FOREST_PARAMS))
+        rf = RandomForestRegressor(labelCol="label", featuresCol="features", **(params or FOREST_PARAMS))
         model = rf.fit(data)
     finally:
         data.unpersist()
@@ -140,9 +139,9 @@ def tune_boosted(train: DataFrame, settings: list[dict] | None = None) -> tuple[
     require_columns(train, [LABEL, KEY], "tune_boosted")
     settings = settings or sample_settings()
     spec = fit_feature_spec(train, impute=False)
-    rows = reliable_checkpoint(stratified_folds(train.where(F.col(LABEL).isNotNull())).select(
-        F.col(KEY).alias("key"), F.col(LABEL).cast("double").alias("label"), spec.array().alias("features"), "fold"))
-    scores = search_settings(rows, settings, SEARCH_FOLDS, SEARCH_SEED)
+    folded = stratified_folds(train.where(F.col(LABEL).isNotNull()))
+    scores = search_settings(spec.add_array(folded).select(F.col(KEY).alias("key"), F.col(LABEL).cast("double").alias("label"), "features", "fold"),
+                             settings, SEARCH_FOLDS, SEARCH_SEED)
     best = max(range(len(settings)), key=lambda i: scores[i])
-    refit = _fit_boosted(rows.select("label", array_to_vector("features").alias("features")), settings[best])
+    refit = _fit_boosted(_training_frame(train, spec), settings[best])
     return list(zip(settings, scores)), DefaultModel("boosted", spec, refit)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -11,13 +13,13 @@ from ..models import training
 from ..models.store import model_path, try_read
 from ..operators import metrics, policy as pol
 from ..operators.scores import attach_scores
-from ..session import reliable_checkpoint, new_path
+from ..session import new_path, reliable_checkpoint, stored_table
 from ..sources import tables
 from .common import DEPLOY, PRIMARY_SCORER, TRAIN, prepared_accounts
 
 COHORT = "age_group"
-# String features whose training levels are reported.
-REPORTED_STRING_FEATURES = ("age_group", "primary_category", "income_band", "home_region")
+# Months at which the ageing test refits the forest, and the months of one test period.
+CUT_MONTHS, TEST_MONTHS = (12, 24, 36, 48, 60), 12
 
 
 def prepared_columns(spark: SparkSession, data_dir: str) -> list[str]:
@@ -38,7 +40,8 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     train = prepared_accounts(spark, data_dir).where(F.col("split") == TRAIN)
-    return feat.string_levels(train, list(REPORTED_STRING_FEATURES)).select(
+    strings, _ = feat.split_features(train)
+    return feat.string_levels(train, strings).select(
         "column_name", "level", F.col("position").cast("int").alias("position"), "n_rows")
 
 
@@ -51,7 +54,7 @@ def impute_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = _prepared(spark, data_dir)
     spec = feat.fit_feature_spec(prepared.where(F.col("split") == TRAIN), impute=True)
-    return prepared.select("record_id", spec.array().alias("features"))
+    return spec.add_array(prepared).select("record_id", "features")
 
 
 def forest_model(spark: SparkSession, data_dir: str, prepared: DataFrame | None = None
@@ -177,14 +180,13 @@ def model_lift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean decrease in impurity per input column, indicator levels summed."""
+    """Mean decrease in impurity per feature column, indicator levels summed; 0 for one without training values."""
     model = forest_model(spark, data_dir)
     weights = model.model.featureImportances.toArray()
     totals: dict[str, float] = {}
     for column, w in zip(model.spec.source_columns(), weights):
         totals[column] = totals.get(column, 0.0) + float(w)
-    order = model.spec.strings + model.spec.numerics
-    rows = [(c, totals.get(c, 0.0)) for c in order]
+    rows = [(c, totals.get(c, 0.0)) for _, c, is_feature, _ in feat.select_features(prepared_columns(spark, data_dir)) if is_feature]
     return spark.createDataFrame(rows, "column_name string, importance double")
 
 
@@ -197,3 +199,36 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
                                                             (F.col("n_pos") + F.col("n_neg")).alias("n"))
     b = metrics.auc_by(both, [COHORT], score="p_forest").select(COHORT, F.col("auc").alias("auc_forest"))
     return a.join(b, on=COHORT, how="inner").select(COHORT, "n", "auc_bureau_a", "auc_forest")
+
+
+def ageing_scores(prepared: DataFrame, cuts=CUT_MONTHS, months: int = TEST_MONTHS) -> tuple[DataFrame, dict[int, int]]:
+    """Rows after each cut month, scored by a forest that saw none of them, and the training rows of each cut.
+
+    Gives cut_month, test_end (the last month of the row's test period),
+    record_id, default_next and p_hat.
+    """
+    require_columns(prepared, [training.LABEL], "model ageing")
+    parts, sizes = [], {}
+    for cut in cuts:
+        train = prepared.where(F.col("month") <= cut)
+        sizes[cut] = train.count()
+        if sizes[cut]:
+            later = prepared.where(F.col("month") > cut)
+            end = (F.lit(cut) + F.ceil((F.col("month") - cut) / months) * months).cast("int")
+            scored = training.train_forest(train).score(later, keep=["month", "record_id", training.LABEL])
+            parts.append(scored.select(F.lit(cut).alias("cut_month"), end.alias("test_end"), "record_id", training.LABEL, "p_hat"))
+    if not parts:
+        raise ValueError("model ageing: no row up to the last cut month")
+    return functools.reduce(DataFrame.union, parts), sizes
+
+
+def model_ageing_backtest(spark: SparkSession, data_dir: str, top: float = 0.10) -> DataFrame:
+    """Ranking quality of a forest on each year after the one that it was trained up to."""
+    metrics.check_fraction(top)
+    scored, sizes = ageing_scores(_prepared(spark, data_dir))
+    scored = stored_table(scored, "ageing_scores")
+    by = ["cut_month", "test_end"]
+    counts = scored.groupBy(*by).agg(F.count(F.lit(1)).alias("test_n"), F.avg(F.col(training.LABEL).cast("double")).alias("test_default_rate"))
+    train_n = F.element_at(F.create_map(*[F.lit(x) for cut, n in sizes.items() for x in (cut, n)]), F.col("cut_month")).cast("bigint")
+    return (counts.join(metrics.auc_by(scored, by).select(*by, "auc"), by).join(metrics.lift_at(scored, by, [top]).select(*by, "lift"), by)
+            .select(*by, train_n.alias("train_n"), "test_n", "test_default_rate", "auc", "lift"))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.columns import require_columns
-from ..operators import metrics, scores as score_ops
+from ..operators import metrics, recalibration, scores as score_ops
+from ..session import stored_table
 from ..sources import tables
-from .common import scored_rows
+from .common import DEPLOY, TRAIN, scored_rows
 
 SCORER = "model_name"
 COHORT = "age_group"
@@ -112,3 +113,23 @@ def approx_cohort_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = scored_rows(spark, data_dir, model_name=None)
     return metrics.binned_auc(rows, [SCORER, COHORT])
 
+
+
+def recalibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deploy scores corrected by the default rates seen at each score in training.
+
+    A threshold on the corrected score means the same for every scorer.
+    """
+    rows = scored_rows(spark, data_dir, model_name=None, split=None).where(~F.isnan("p_hat"))
+    rows = stored_table(rows.select("record_id", SCORER, "p_hat", "default_next", "split"), "scored_rows")
+    deploy = rows.where(F.col("split") == DEPLOY).select("record_id", SCORER, "p_hat")
+    return recalibration.recalibrate(rows.where(F.col("split") == TRAIN), deploy, SCORER).select("record_id", SCORER, "p_hat", "p_calibrated")
+
+
+def scorer_difference_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort, how much better bureau_a ranks defaulters than bureau_b on the same rows, with the standard error."""
+    rows = scored_rows(spark, data_dir, model_name=None).where(~F.isnan("p_hat"))
+    score = lambda name: F.max(F.when(F.col(SCORER) == name, F.col("p_hat")))
+    both = rows.groupBy("record_id").agg(F.first(COHORT).alias(COHORT), F.first("default_next").alias("default_next"),
+                                         score("bureau_a").alias("p_a"), score("bureau_b").alias("p_b"))
+    return recalibration.auc_difference(stored_table(both.na.drop(subset=["p_a", "p_b"]), "paired_scores"), COHORT, "p_a", "p_b")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.functions.leakage import column_reason
-from cohortlens.models import training
+from cohortlens.models import features, training
 from cohortlens.operators import metrics
 from cohortlens.plans import models, streams
 from cohortlens.plans.common import prepared_accounts
@@ -33,6 +33,38 @@ def test_forest_quality_and_importance(spark, prepared, forest):
     assert all(column_reason(c) == "feature" for c in forest.spec.source_columns())
 
 
+def test_forest_trees_split_rare_defaults(prepared):
+    early = training.train_forest(prepared.where(F.col("month") <= 24), {**training.FOREST_PARAMS, "numTrees": 20})
+    assert all(tree.numNodes > 1 for tree in early.model.trees)
+
+
+def test_later_labels_do_not_change_earlier_models(prepared, monkeypatch):
+    monkeypatch.setitem(training.FOREST_PARAMS, "numTrees", 20)
+    later = prepared.withColumn(training.LABEL, F.when(F.col("month") > 36, 1 - F.col(training.LABEL)).otherwise(F.col(training.LABEL)))
+    found = []
+    for rows in (prepared, later):
+        scored, sizes = models.ageing_scores(rows, cuts=(0, 36))
+        found.append({(r.test_end, r.record_id): r.p_hat for r in scored.collect()})
+        assert sizes == {0: 0, 36: prepared.where("month <= 36").count()}
+    assert found[0] == found[1] and {end for end, _ in found[0]} == {48, 60, 72}
+    months = {r.record_id: r.month for r in prepared.select("record_id", "month").collect()}
+    assert all(end - 12 < months[i] <= end for end, i in found[0])
+
+
+def test_twenty_thousand_levels(spark):
+    rows = [(i, f"level {i // 2}", None if i % 5 == 0 else "ab"[i % 2], float(i % 7), i % 2) for i in range(40_000)]
+    train = spark.createDataFrame(rows, "record_id bigint, word string, kind string, amount double, default_next int")
+    spec = features.fit_feature_spec(train)
+    assert len(spec.names()) == 20_000 + 3 + 1
+    new = spark.createDataFrame([(1, "level 7", "b", 2.0, 0), (2, "unseen", None, None, 0)], train.schema)
+    vectors = {r.record_id: r.features for r in spec.add_vector(new).collect()}
+    names = {i: {spec.names()[k]: x for k, x in zip(v.indices, v.values)} for i, v in vectors.items()}
+    assert names[1] == {"word=level 7": 1.0, "kind=b": 1.0, "amount": 2.0}
+    assert names[2] == {"kind=None": 1.0, "amount": pytest.approx(spec.means["amount"])}
+    dense = {r.record_id: r.features for r in spec.add_array(new).collect()}
+    assert all(dense[i] == vectors[i].toArray().tolist() for i in (1, 2))
+
+
 def test_saved_forest_scores_the_same(spark, prepared, forest, tmp_path):
     forest.save(spark, str(tmp_path / "m"))
     again = training.DefaultModel.load(spark, str(tmp_path / "m"))

@@ -57,5 +57,5 @@ def test_encoder_levels_and_means(spark):
     spec = fit_feature_spec(train)
     assert spec.levels["s"] == ["a", "b", None] and spec.means["x"] == pytest.approx(1.5)
     test = spark.createDataFrame([("z", None), (None, 4)], "s string, x long")
-    got = [r.f for r in test.select(spec.array().alias("f")).collect()]
+    got = [r.f for r in spec.add_array(test, "f").collect()]
     assert got == [[0.0, 0.0, 0.0, 1.5], [0.0, 0.0, 1.0, 4.0]]
