@@ -117,8 +117,9 @@ def revealing_terms(docs: DataFrame, disclosed: float = DISCLOSED) -> DataFrame:
 
     values = common.stored(mentions.select("text", "value").distinct(), "private-values")
     held = texts.withColumn("text", F.xxhash64("_text")).join(common.small_side(common.stored(values.select("text").distinct(), "private-texts")), "text", "left_semi")
-    words = _words("_text")
-    held = common.stored(held.select("text", F.array_distinct(words).alias("terms"), F.coalesce(F.array_min(common.shingle_hashes(words)), F.lit(0)).alias("around"))
+    # The shingles read the words many times over, so they get a column of their own first.
+    held = common.stored(held.select("text", _words("_text").alias("words"))
+                         .select("text", F.array_distinct("words").alias("terms"), F.coalesce(F.array_min(common.shingle_hashes(F.col("words"))), F.lit(0)).alias("around"))
                          .groupBy("text").agg(F.first("terms").alias("terms"), F.first("around").alias("around"), F.count(F.lit(1)).alias("copies")), "private-words")
     each = (held.join(values, "text").select("value", "around", "copies", F.explode("terms").alias("term"))
             .groupBy("value", "term", "around").agg(F.count(F.lit(1)).alias("n"), F.sum("copies").alias("copies")))
@@ -134,7 +135,7 @@ def revealing_terms(docs: DataFrame, disclosed: float = DISCLOSED) -> DataFrame:
     if not pairs.take(1):
         return none
     # Counted for all words before the join, which so has one row for each pair.
-    with_term = texts.select(F.explode_outer(F.array_distinct(words)).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    with_term = texts.select(F.explode_outer(F.array_distinct(_words("_text"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     share = 1 - F.log(F.greatest(F.lit(1.0), F.col("with_term") / F.col("together"))) / F.col("information")
     judged = with_term.join(common.small_side(pairs), "term").withColumn("disclosure", share)
     return common.stored(judged.where(F.col("disclosure") >= disclosed).groupBy("term").agg(F.max("disclosure").alias("disclosure")), "revealing-terms")

@@ -163,10 +163,40 @@ def test_no_rows(spark, work):
 
 def test_pipeline_stages(spark, odd_dir):
     docs = spark.read.parquet(os.path.join(odd_dir, "documents.parquet"))
+    # Columns named like those that the stages add for themselves.
+    docs = docs.withColumns({"_id": F.lit(1), "text_hash": F.lit("x"), "spans": F.lit("y"), "_text": F.col("lang")})
     before = docs.count()
-    for name, stage in corpus_pipeline.STAGES[1:4]:
+    for name, stage in corpus_pipeline.STAGES[:4]:
         kept = stage(spark, docs, odd_dir)
         assert kept.columns == docs.columns and 0.8 * before < kept.count() <= before, name
     again = corpus_pipeline.drop_near_copies(spark, docs, odd_dir)
     groups = ngram_join.group_near_copies(again).where("doc_id is not null and n_shingles > 0")
     assert groups.count() == groups.select("component_id").distinct().count()
+
+
+def test_rows_are_dropped_for_their_own_text(spark, tmp_path):
+    item = "one two three four five six seven eight nine ten"
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(7, f"start {item} end"), (7, "clean"), (None, f"{item} more"), (None, "clean too"), (8, None)], "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_leaked(spark, docs, str(tmp_path)).collect()
+    assert {tuple(r) for r in kept} == {(7, "clean"), (None, "clean too"), (8, None)}
+    leaks = decontamination.find_leaks(docs, spark.read.parquet(str(tmp_path / "benchmark.parquet")))
+    assert {(r.doc_id, r.item_id, r.n_found) for r in leaks.collect()} == {(7, 1, 6), (None, 1, 6)}
+
+
+def test_whole_pipeline(spark, sf_small):
+    """Every token of the kept documents has a place in a sequence, and toxic documents are gone."""
+    found = corpus_pipeline.run(spark, sf_small)
+    held = defaultdict(list)
+    for r in found.collect():
+        held[r.sequence_id].append((r.offset, r.length))
+    for places in held.values():
+        ends = 0
+        for offset, length in sorted(places):
+            assert offset == ends
+            ends += length
+        assert ends <= packing.SEQUENCE_TOKENS
+    docs = spark.read.parquet(os.path.join(sf_small, "documents.parquet"))
+    kept = {r.doc_id for r in found.select("doc_id").distinct().collect()}
+    clean = {r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, sf_small).select("doc_id").collect()}
+    assert kept <= clean and len(kept) > 0.7 * docs.count()
