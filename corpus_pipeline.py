@@ -31,27 +31,30 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     Of rows that repeat an id and a text one stays.  Rows without an id can't
     be told apart from a group's others by id, so each of their texts stays once.
     """
+    own, key = [F.col(f"`{c}`") for c in docs.columns], common.free_name(docs, "_id")
+    same_id = F.coalesce("doc_id", F.lit(-1)).alias(key)
     groups = common.stored(ngram_join.group_near_copies(docs), "copy-groups")
     later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    repeated = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.coalesce("doc_id", F.lit(-1)).alias("_id"))
-    kept = (docs.join(common.small_side(common.stored(later, "later-copies")), "doc_id", "left_anti")
-            .select(*docs.columns, F.coalesce("doc_id", F.lit(-1)).alias("_id")))
+    repeated = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(same_id)
+    kept = docs.join(common.small_side(common.stored(later, "later-copies")), "doc_id", "left_anti").select(*own, same_id)
     repeated = common.small_side(common.stored(repeated, "repeated-ids"))
-    return (kept.join(repeated, "_id", "left_anti")
-            .union(kept.join(repeated, "_id", "left_semi").dropDuplicates(["_id", "text"])).select(*docs.columns))
+    return (kept.join(repeated, key, "left_anti").select(*own)
+            .union(kept.join(repeated, key, "left_semi").dropDuplicates([key, "text"]).select(*own)))
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without a benchmark item."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
-    leaked = common.stored(leaks.select("doc_id").distinct(), "leaked-documents")
-    return docs.join(common.small_side(leaked), "doc_id", "left_anti").select(*docs.columns)
+    """Documents without a benchmark item, judged by their text."""
+    key = common.free_name(docs, "text_hash")
+    leaks = decontamination.leaking_texts(docs, read_table(spark, data_dir, "benchmark"))
+    leaked = common.stored(leaks.select(F.col("text_hash").alias(key)).distinct(), "leaked-texts")
+    return docs.withColumn(key, F.xxhash64("text")).join(common.small_side(leaked), key, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with personal data replaced in the text."""
-    found = privacy.find_personal_data(docs)
-    text = privacy.sanitised_text(F.col("text"), F.col("_spans"))
+    spans = common.free_name(docs, "spans")
+    found = privacy.find_personal_data(docs, into=spans)
+    text = privacy.sanitised_text(F.col("text"), F.col(spans))
     return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
