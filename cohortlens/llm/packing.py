@@ -4,7 +4,7 @@ Documents become token pieces of at most one sequence's length.  Pieces are
 dealt at random into groups of some thousands, and each group is packed by
 one task: around the largest piece left, a branch-and-bound search looks for
 the filling that leaves the least room.  The best-fit filling is the first
-incumbent, and branches that can't leave less room are cut.
+incumbent, and branches are cut whose sizes can't add up to less waste.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ END_OF_DOCUMENT = 1
 VOCABULARY = "word_bpe_49k.json"
 # Pieces packed by one task; a group wastes at most one partly filled sequence.
 GROUP_PIECES = 8_192
-# Branches looked at for one sequence.
-SEARCH_STEPS = 400
+# Branches looked at for one sequence; after these, the best filling found so far is taken.
+SEARCH_STEPS = 2_000
 # Characters tokenized at a time, and words whose tokens a task remembers.
 BATCH_CHARS, KNOWN_WORDS = 4_000_000, 1_000_000
 
@@ -96,34 +96,41 @@ def token_pieces(docs: DataFrame, vocabulary: str, limit: int = SEQUENCE_TOKENS)
     return docs.select("doc_id", "text").mapInPandas(cut, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint")
 
 
-def best_filling(sizes: list[int], counts: dict[int, int], room: int, steps: int = SEARCH_STEPS) -> list[int]:
+def reachable_sums(sizes: list[int], counts: dict[int, int], room: int) -> list[int]:
+    """For each of the ascending ``sizes``, the sums up to ``room`` of it and smaller ones, as the set bits of a number."""
+    sums, found, within = 1, [], (2 << room) - 1
+    for size in sizes:
+        for _ in range(min(counts[size], room // size)):
+            sums |= sums << size & within
+        found.append(sums)
+    return found
+
+
+def best_filling(sizes: list[int], counts: dict[int, int], room: int, sums: dict[int, int], steps: int = SEARCH_STEPS) -> list[int]:
     """Sizes to put into ``room`` so that the least of it is left.
 
     ``sizes`` holds the available sizes in ascending order and ``counts`` how
     many there are of each.  Sizes are tried from large to small, so the
-    first filling found is best fit.  A branch ends when the room is full,
-    when nothing fits, or when all that is left couldn't beat the incumbent.
-    Larger sizes go first and no size is passed over that still fits at the
-    end, so fillings that another one dominates are not listed.
+    first filling found is best fit.  A branch is cut if the sums that its
+    sizes can reach (``sums`` by size; too many are harmless) leave no less
+    room than the incumbent.  That also cuts fillings that another one
+    dominates, as the larger size in place of several was tried before.
     """
     best, best_left = [], room
-    used: dict[int, int] = {}
     # Room left, index of the largest size allowed, filling so far.
-    stack = [(room, bisect_right(sizes, room) - 1, ())]
+    stack = [(room, len(sizes) - 1, ())]
     while stack and steps:
         left, i, filling = stack.pop()
-        steps -= 1
         if left < best_left:
             best, best_left = list(filling), left
             if not left:
                 break
         i = min(i, bisect_right(sizes, left) - 1)
-        if i < 0:
+        if i < 0 or left + 1 - (sums[sizes[i]] & (2 << left) - 1).bit_length() >= best_left:
             continue
+        steps -= 1
         size = sizes[i]
-        # Without this size, a branch must still be able to fill what is left.
-        if i and (left // sizes[i - 1]) >= 1:
-            stack.append((left, i - 1, filling))
+        stack.append((left, i - 1, filling))
         if filling.count(size) < counts[size]:
             stack.append((left - size, i, (*filling, size)))
     return best
@@ -135,7 +142,7 @@ def pack(lengths: list[int], limit: int = SEQUENCE_TOKENS) -> list[list[int]]:
     for i, n in enumerate(lengths):
         waiting.setdefault(n, []).append(i)
     sizes, counts = sorted(waiting), {n: len(w) for n, w in waiting.items()}
-    sequences = []
+    sequences, sums, fresh = [], {}, 0
 
     def take(size: int) -> int:
         counts[size] -= 1
@@ -144,9 +151,12 @@ def pack(lengths: list[int], limit: int = SEQUENCE_TOKENS) -> list[list[int]]:
         return waiting[size].pop()
 
     while sizes:
+        # Sums of sizes that have run out only weaken the bound, so it's enough to renew them now and then.
+        if len(sizes) <= 0.8 * fresh or not fresh:
+            sums, fresh = dict(zip(sizes, reachable_sums(sizes, counts, limit))), len(sizes)
         largest = sizes[-1]
         first = take(largest)
-        sequences.append([first, *map(take, best_filling(sizes, counts, limit - largest))])
+        sequences.append([first, *map(take, best_filling(sizes, counts, limit - largest, sums))])
     return sequences
 
 
