@@ -1,8 +1,8 @@
 """URL filtering by listed rules and by association rules mined from judged URLs.
 
-A URL is described by a fixed set of tokens such as its domain, subdomain,
-first path part and kind of query.  FP-growth finds token combinations that
-occur together with a verdict.  Rules with enough support and confidence are
+A URL is described by tokens: its scheme, domains, every part of its path, the
+words in them, and every query parameter.  FP-growth finds token combinations
+that occur together with a verdict.  Rules with enough support and confidence are
 kept unless a shorter rule is as sure.  A rule is found by its rarest token,
 so a URL is compared with few rules.
 """
@@ -36,23 +36,43 @@ def listed_rule(host: Column, path: Column, rules: list[tuple[str, str, str]]) -
 
 
 def url_tokens(url: Column, host: Column, path: Column) -> Column:
-    """Tokens that describe a URL: one for each of seven properties, so combinations stay few."""
-    labels, parts = F.split(host, r"\."), F.filter(F.split(path, "/"), lambda p: p != "")
-    shape = F.regexp_replace(F.get(parts, F.size(parts) - 1), r"[0-9]+", "0")
-    query = F.regexp_extract(F.coalesce(url, F.lit("")), r"\?([^=&#]*)", 1)
-    named = {"top": F.element_at(labels, -1), "domain": F.array_join(F.slice(labels, F.greatest(F.size(labels) - 2, F.lit(1)), 3), "."),
-             "sub": F.get(labels, F.lit(0)), "first": F.get(parts, F.lit(0)), "last": shape, "query": query,
-             "scheme": F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^([A-Za-z]+)://", 1))}
-    return F.array_compact(F.array(*[F.when(v != "", F.concat(F.lit(f"{k}="), v)) for k, v in named.items()]))
+    """Tokens that describe a URL; numbers read as 0, so that pages of one kind agree."""
+    shape = lambda c: F.regexp_replace(F.lower(c), r"[0-9]+", "0")
+    named = lambda name, values: F.transform(values, lambda v: F.concat(F.lit(f"{name}="), v))
+    labels, parts = F.split(host, r"\."), F.transform(F.split(path, "/"), shape)
+    words = F.flatten(F.transform(parts, lambda p: F.filter(F.split(p, r"[^\p{L}\p{N}]+"), lambda w: w != p)))
+    query = F.split(F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^[^?#]*\?([^#]*)", 1), "&")
+    domain = F.array_join(F.slice(labels, F.greatest(F.size(labels) - 2, F.lit(1)), 3), ".")
+    scheme = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^([A-Za-z]+)://", 1))
+    tokens = F.concat(named("scheme", F.array(scheme)), named("top", F.array(F.element_at(labels, -1))), named("domain", F.array(domain)),
+                      named("sub", F.array(F.get(labels, F.lit(0)))), named("part", parts), named("word", words),
+                      named("query", F.transform(query, lambda q: F.substring_index(q, "=", 1))), named("value", F.transform(F.filter(query, lambda q: q.contains("=")), shape)))
+    return F.array_distinct(F.filter(tokens, lambda t: ~t.endswith("=") | t.startswith("value=")))
+
+
+def doubled_tokens(judged: DataFrame, min_support: float = MIN_SUPPORT) -> list[str]:
+    """Frequent tokens that occur in just the URLs of another one, which stands for them.
+
+    Mining them all would double the combinations with each.  As a token has
+    a ``min_support`` share of the URLs, there are at most a URL's tokens
+    over ``min_support``.
+    """
+    places = F.sum(F.xxhash64("tokens").cast("decimal(38,0)"))
+    each = judged.select("tokens", F.explode("tokens").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"), places.alias("places"))
+    frequent = each.where(F.col("n") >= min_support * judged.count())
+    same = frequent.groupBy("n", "places").agg(F.min(F.struct(F.length("token"), "token")).alias("kept"), F.collect_list("token").alias("all")).where(F.size("all") > 1)
+    return [r["token"] for r in same.select("kept", F.explode("all").alias("token")).where(F.col("token") != F.col("kept.token")).collect()]
 
 
 def mine_rules(judged: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Rules from rows of ``tokens`` and ``verdict``: tokens, verdict, confidence, support and ``key``, the rarest token.
 
     A rule is left out if one with some of its tokens gives the same verdict
-    with at least the same confidence.  There are at most 128 combinations
-    for each of the 1 / min_support most frequent URLs' worth of rows.
+    with at least the same confidence.
     """
+    judged = common.stored(judged, "judged-tokens")
+    doubled = doubled_tokens(judged, min_support)
+    judged = judged.withColumn("tokens", F.array_except("tokens", F.array(*map(F.lit, doubled)).cast("array<string>")))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(
         judged.select(F.array_append("tokens", F.concat(F.lit(LABEL), "verdict")).alias("items")))
     found = (model.associationRules.where(F.get("consequent", F.lit(0)).startswith(LABEL))
@@ -96,7 +116,7 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]], judged: Dat
     judged_kinds = (kinds.withColumn("key", F.explode("tokens")).join(common.small_side(mined), "key")
                     .where(F.size(F.array_except("needed", "tokens")) == 0).groupBy("tokens")
                     .agg(F.max_by(F.struct("mined", "needed"), F.struct("confidence", "support", "mined", "needed")).alias("best")))
-    return (rows.join(judged_kinds, "tokens", "left")
+    return (rows.join(common.small_side(common.stored(judged_kinds, "url-kinds")), "tokens", "left")
             .select("page_id", "host", "path", F.col("listed.rule").alias("rule"),
                     F.coalesce("listed.verdict", F.when(F.col("listed").isNull(), F.col("best.mined")), F.lit(ALLOW)).alias("verdict"),
                     F.when(F.col("listed").isNull(), F.array_join("best.needed", " ")).alias("mined_rule")))

@@ -1,5 +1,6 @@
 """Operators that compare, order, judge or pack documents, against brute force on small made-up rows."""
 
+import itertools
 import os
 import random
 import zlib
@@ -133,8 +134,25 @@ def test_packing_keeps_every_token(spark):
     assert len(sequences) <= -(-sum(r.length for r in found) // 4096) + 1
 
 
-def test_best_filling_beats_best_fit():
-    assert sorted(packing.best_filling([4, 5, 7], {4: 1, 5: 1, 7: 1}, 9)) == [4, 5]
+def test_fillings_leave_the_least_room():
+    """Against every combination of small sets of sizes."""
+    draw = random.Random(2)
+    for _ in range(300):
+        sizes = [draw.randint(1, 30) for _ in range(draw.randint(1, 8))]
+        counts, room = Counter(sizes), draw.randint(1, 70)
+        distinct = sorted(counts)
+        sums = dict(zip(distinct, packing.reachable_sums(distinct, counts, room)))
+        found = packing.best_filling(distinct, counts, room, sums)
+        fullest = max(s for k in range(len(sizes) + 1) for s in map(sum, itertools.combinations(sizes, k)) if s <= room)
+        assert sum(found) == fullest and not Counter(found) - counts
+
+
+def test_mid_sized_pieces_waste_little_room():
+    draw = random.Random(1)
+    lengths = [draw.randint(501, 1000) for _ in range(8192)]
+    packed = packing.pack(lengths)
+    assert sorted(i for s in packed for i in s) == list(range(8192)) and max(sum(lengths[i] for i in s) for s in packed) <= 4096
+    assert len(packed) <= 1.015 * -(-sum(lengths) // 4096)
 
 
 def test_url_rules(spark):
@@ -153,6 +171,27 @@ def test_mined_url_rules_match_labelled_urls(spark):
     assert {r.page_id: r.verdict for r in found.collect()} == {1: "block", 2: "allow"}
 
 
+@pytest.mark.parametrize("bad, good", [
+    ("shop/casino/bonus/{}?ref=a&page=2", "shop/garden/bonus/{}?ref=a&page=2"), ("a/free-pills-{}.html", "a/free-maps-{}.html"),
+    ("item?id={}&promo=pills", "item?id={}&promo=books"), ("item?x=1&buy={}", "item?x=1&see={}")])
+def test_mined_url_rules_see_every_part(spark, bad, good):
+    judged = [(f"http://site{i % 7}.net/{(bad if i % 2 else good).format(i)}", "block" if i % 2 else "allow") for i in range(400)]
+    pages = spark.createDataFrame([(1, "https://new.org/" + bad.format(7)), (2, "https://new.org/" + good.format(7)), (3, None)], "page_id bigint, url string")
+    found = url_filter.filter_urls(pages, [], spark.createDataFrame(judged, "url string, verdict string"))
+    assert {r.page_id: r.verdict for r in found.collect()} == {1: "block", 2: "allow", 3: "allow"}
+
+
+def test_mined_rules_have_the_counts_of_all_combinations(spark):
+    draw = random.Random(9)
+    rows = [([t for t in "abcde" if draw.random() < 0.5] + ["x", "y"], draw.choice(["allow", "block", "block"])) for _ in range(120)]
+    found = url_filter.mine_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string"), 0.05, 0.7).collect()
+    assert found
+    for r in found:
+        fits = [v for tokens, v in rows if set(r.tokens) <= set(tokens)]
+        assert r.confidence == pytest.approx(fits.count(r.verdict) / len(fits)) and r.confidence >= 0.7
+        assert "y" not in r.tokens and r.key in r.tokens
+
+
 @pytest.mark.parametrize("work", [
     ngram_join.group_near_copies, sharding.hilbert_shards, lambda d: decontamination.find_leaks(d, d.withColumnRenamed("doc_id", "item_id")),
     lambda d: packing.pack_documents(d, os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)),
