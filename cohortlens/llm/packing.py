@@ -33,7 +33,7 @@ GROUP_PIECES = 8_192
 # Branches looked at for one sequence; after these, the best filling found so far is taken.
 SEARCH_STEPS = 2_000
 # Characters tokenized at a time, and words whose tokens a task remembers.
-BATCH_CHARS, KNOWN_WORDS = 4_000_000, 1_000_000
+BATCH_CHARS, KNOWN_WORDS = 4_000_000, 200_000
 
 
 class WordTokens:
