@@ -32,8 +32,8 @@ VOCABULARY = "word_bpe_49k.json"
 GROUP_PIECES = 8_192
 # Branches looked at for one sequence; after these, the best filling found so far is taken.
 SEARCH_STEPS = 2_000
-# Characters tokenized at a time, and words whose tokens a task remembers.
-BATCH_CHARS, KNOWN_WORDS = 4_000_000, 200_000
+# Characters split at a time, new words tokenized at a time, and words whose tokens a worker remembers.
+BATCH_CHARS, BATCH_WORDS, KNOWN_WORDS = 2_000_000, 5_000, 200_000
 
 
 class WordTokens:
@@ -55,8 +55,10 @@ class WordTokens:
         if len(self.known) > KNOWN_WORDS:
             self.known = {}
         new = [w for w in distinct if w not in self.known]
-        for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[w] = array("I", e.ids).tobytes()
+        for start in range(0, len(new), BATCH_WORDS):
+            part = new[start:start + BATCH_WORDS]
+            for w, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.known[w] = array("I", e.ids).tobytes()
         if not distinct:
             return [np.empty(0, "<u4") for _ in range(len(texts))]
         each = [self.known[w] for w in distinct]
