@@ -15,22 +15,23 @@ from .accounts import prepare_accounts
 EXPORT_COLUMNS = ("record_id", "user_id", "age_group", "p_hat", "default_next")
 EXPORT_SCHEMA = ("record_id bigint, user_id bigint, age_group string, p_hat double, "
                  "default_next int, month bigint")
-_CSV = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
+_CSV = {"header": "true", "quote": '"', "escape": '"',
         "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_monthly_csv(df: DataFrame, out_dir: str) -> None:
     """One CSV folder per month with a header; a rerun replaces the months it writes.
 
-    Text keeps its edge blanks.  An empty text reads back as missing.
+    Text keeps its edge blanks.  Missing values are empty fields, empty texts are quoted.
     """
     (df.select(*EXPORT_COLUMNS, "month").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").options(**_CSV, emptyValue='""')
+     .option("partitionOverwriteMode", "dynamic").options(**_CSV, nullValue="", emptyValue='""')
      .partitionBy("month").csv(out_dir))
 
 
 def read_monthly_csv(spark: SparkSession, out_dir: str) -> DataFrame:
-    return (spark.read.schema(EXPORT_SCHEMA).options(**_CSV).csv(out_dir)
+    """The exported rows.  Empty fields become the null marker, which no text holds, so quoted empty texts stay texts."""
+    return (spark.read.schema(EXPORT_SCHEMA).options(**_CSV, nullValue="\u0000").csv(out_dir)
             .select(*EXPORT_COLUMNS[:2], "month", *EXPORT_COLUMNS[2:]))
 
 

@@ -68,16 +68,21 @@ def new_records(batch: DataFrame, stored_paths: list[str]) -> DataFrame:
 
 
 def account_ingest_handler(table_path: str, counts_path: str) -> Callable[[DataFrame, int], None]:
-    """Append new records to the raw table; count dropped repeats per batch."""
+    """Append new records to the raw table; count dropped repeats per batch.
+
+    A batch's counts are stored before its rows.  If it is replayed they stay
+    as they are, as its own rows may be in the table by then.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
+        spark, counts = batch.sparkSession, f"{counts_path}/batch_id={batch_id}"
         batch = batch.persist()
         fresh = new_records(batch, [table_path]).persist()
-        n_in, n_new = batch.count(), fresh.count()
+        if _existing(spark, counts) is None:
+            n_in, n_new = batch.count(), fresh.count()
+            (spark.createDataFrame([(batch_id, n_in, n_in - n_new)],
+                                   "batch_id long, n_rows long, n_dropped long")
+             .coalesce(1).write.mode("overwrite").parquet(counts))
         fresh.write.mode("append").partitionBy(MONTH).parquet(table_path)
-        spark = batch.sparkSession
-        (spark.createDataFrame([(batch_id, n_in, n_in - n_new)],
-                               "batch_id long, n_rows long, n_dropped long")
-         .coalesce(1).write.mode("overwrite").parquet(f"{counts_path}/batch_id={batch_id}"))
         fresh.unpersist()
         batch.unpersist()
     return handle

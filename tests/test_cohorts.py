@@ -46,10 +46,10 @@ def test_jobs_over_stored_accounts(spark, sf_small):
     assert plans.cohort_change_attribution(spark, sf_small).where("mix_effect is null").count() == 0
 
 
-def test_monthly_csv_keeps_edge_blanks(spark, tmp_path):
-    written = spark.createDataFrame([(1, 2, " GenZ ", 0.5, 1, 3), (2, 2, None, None, 0, 3)], jobs.EXPORT_SCHEMA)
+def test_monthly_csv_keeps_edge_blanks_and_empty_texts(spark, tmp_path):
+    written = spark.createDataFrame([(1, 2, " GenZ ", 0.5, 1, 3), (2, 2, None, None, 0, 3), (3, 2, "", 0.1, 0, 3)], jobs.EXPORT_SCHEMA)
     jobs.write_monthly_csv(written, str(tmp_path))
-    assert {r.record_id: r.age_group for r in jobs.read_monthly_csv(spark, str(tmp_path)).collect()} == {1: " GenZ ", 2: None}
+    assert {r.record_id: r.age_group for r in jobs.read_monthly_csv(spark, str(tmp_path)).collect()} == {1: " GenZ ", 2: None, 3: ""}
 
 
 def test_a_rewritten_table_has_another_fingerprint(spark, sf_small, tmp_path):

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.plans import streams
 from cohortlens.sources import tables
+from cohortlens.streaming import jobs
 
 from .compare import assert_same_rows
 from cohortlens.plans.reference_sql import reference_sql
@@ -75,3 +76,14 @@ def test_feed_stream_equals_batch_load(spark, sf_small, tmp_path):
     want = csv_feed.typed_rows(csv_feed.classify_lines(lines)).select(
         "line_id", "user_id", "month", "default_next", "statement_balance", "profit_true", "split")
     assert got == sorted(tuple(r) for r in want.collect())
+
+
+def test_replayed_batch_keeps_its_counts(spark, tmp_path):
+    """A batch that is run again after its rows were stored adds none and still reports its own repeats."""
+    table, counts = str(tmp_path / "accounts"), str(tmp_path / "counts")
+    handle = jobs.account_ingest_handler(table, counts)
+    batches = [spark.createDataFrame(rows, "record_id long, month double") for rows in ([(1, 1.0), (1, 1.0), (2, 1.0)], [(2, 1.0), (3, 2.0)])]
+    for number in (0, 1, 1):
+        handle(batches[number], number)
+    assert sorted(r.record_id for r in spark.read.parquet(table).collect()) == [1, 2, 3]
+    assert {(r.batch_id, r.n_rows, r.n_dropped) for r in spark.read.parquet(counts).collect()} == {(0, 3, 1), (1, 2, 1)}
