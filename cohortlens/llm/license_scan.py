@@ -35,6 +35,12 @@ LICENSES = [
     ("ofl", "font", "(?:sil )?open font licen[sc]e", "ofl-[0-9.]+"),
     ("odbl", "database", "open database licen[sc]e", "odbl-[0-9.]+"),
     ("ms-pl", "microsoft", "microsoft public licen[sc]e", "ms-pl"),
+    ("wtfpl", "public", "do what the fuck you want to public licen[sc]e", "wtfpl"),
+    ("postgresql", "postgresql", "postgresql licen[sc]e", "postgresql"),
+    ("openssl", "openssl", "openssl licen[sc]e", "openssl"),
+    ("elastic", "elastic", "elastic licen[sc]e", "elastic-[0-9.]+"),
+    ("busl", "business", "business source licen[sc]e", "busl-1.1"),
+    ("sspl", "server", "server side public licen[sc]e", "sspl-1.0"),
     ("unlicense", "unlicense", "unlicense", "unlicense"),
     ("cc0", "creative", "creative commons (?:zero|cc0)", "cc0-1.0"),
     ("cc-by-nc", "creative", "creative commons attribution non ?commercial", "cc-by-nc(?:-sa|-nd)?-[0-9.]+"),
@@ -59,6 +65,8 @@ SHORT_NAMES = [
     ("eupl", "eupl", "eupl"),
     ("ofl", "ofl", "sil ofl"),
     ("odbl", "odbl", "odbl"),
+    ("wtfpl", "wtfpl", "wtfpl"),
+    ("sspl", "sspl", "sspl"),
     ("cc0", "cc0", "cc0"),
     ("cc0", "zero", "cc zero"),
     ("cc-by-nc", "by", "(?:cc|creative commons) by ?nc(?: ?(?:sa|nd))?"),
@@ -69,6 +77,22 @@ SHORT_NAMES = [
 # Names that are also common words or other products, so they count only after "licensed under" and the like.
 PLAIN_NAMES = [("mit", "mit", "mit"), ("apache", "apache", "apache(?: ?v?[12])?"), ("bsd", "bsd", "bsd"), ("isc", "isc", "isc"),
                ("zlib", "zlib", "zlib"), ("mpl", "mpl", "mpl"), ("epl", "epl", "epl"), ("ofl", "ofl", "ofl")]
+# Label, keyword and name in French, Spanish and German.  "Mit Lizenz" is German for "with a license", so that name needs
+# its hyphen or "unter" before it.
+TRANSLATED = [
+    ("mit", "mit", "licen(?:ce|cia) (?:du |del? )?mit"),
+    ("mit", "mit", "(?:unter (?:der |einer )?mit lizenz|mit-lizenz)"),
+    ("apache", "apache", "(?:licen(?:ce|cia) (?:de )?apache|apache lizenz)"),
+    ("bsd", "bsd", "(?:licen(?:ce|cia) (?:de )?bsd|bsd lizenz)"),
+    ("isc", "isc", "(?:licen(?:ce|cia) (?:de )?isc|isc lizenz)"),
+    ("zlib", "zlib", "(?:licen(?:ce|cia) (?:de )?zlib|zlib lizenz)"),
+    ("mpl", "mozilla", "(?:licen(?:ce publique|cia p.blica) (?:de )?mozilla|mozilla lizenz)"),
+    ("epl", "eclipse", "(?:licen(?:ce publique|cia p.blica) (?:de )?eclipse|eclipse lizenz)"),
+    ("gpl", "licen", "licen(?:ce publique g.n.rale|cia p.blica general)(?: (?:de )?gnu)?"),
+    ("cc-by-nc", "creative", "creative commons (?:attribution pas d utilisation commerciale|atribuci.n no ?comercial|namensnennung nicht kommerziell)"),
+    ("cc-by-sa", "creative", "creative commons (?:attribution partage dans les m.mes conditions|atribuci.n compartir ?igual|namensnennung weitergabe unter gleichen bedingungen)"),
+    ("cc-by", "creative", "creative commons (?:atribuci.n|namensnennung)"),
+]
 # Label, keyword and a sentence or address that only this license's text or notice has.
 SENTENCES = [
     ("boost", "permission", "permission is hereby granted free of charge to any person or organi[sz]ation obtaining a copy"),
@@ -110,7 +134,7 @@ WORDINGS = [
 SPACE = "[^0-9a-z]+"
 RULE_TYPE = "array<struct<keyword:string,rules:array<struct<rank:int,label:string,score:double,pattern:string>>>>"
 # Every rule's matches contain one of these; looked for once per document, at the starts of words with a fitting letter.
-GATE = ("(?<![0-9a-z])(?=[acefglmoprstu0-4])(?:(?:un)?licen[sc]|spdx|creative ?commons|[al]?gpl|g?fdl|cddl|eupl|odbl|sil ofl|cc0|cc (?:by|zero)"
+GATE = ("(?<![0-9a-z])(?=[acefglmoprstuw0-4])(?:(?:un)?licen[sc]|lizenz|spdx|wtfpl|sspl|creative ?commons|[al]?gpl|g?fdl|cddl|eupl|odbl|sil ofl|cc0|cc (?:by|zero)"
         "|apache (?:v|[12])|[0-4] clause|[em]pl ?v?[12]|(?:under|terms of) (?:(?:the|an?) )?(?:mit|apache|bsd|isc|zlib|mpl|epl|ofl)"
         "|permission (?:is hereby|notice|to use)|redistribution and use|endorse or promote|plainly marked|copy of the mpl|unencumbered|this deed)")
 
@@ -125,6 +149,7 @@ def signature_rules() -> list[tuple[str, int, str, float, str]]:
     names = [(label, keyword, name) for label, keyword, name, _ in LICENSES] + SHORT_NAMES
     rules = [("spdx", label, 1.0, f"spdx license identifier {spdx}") for label, _, _, spdx in LICENSES]
     rules += [(keyword, label, 1.0, sentence) for label, keyword, sentence in SENTENCES]
+    rules += [(keyword, label, 0.9, name) for label, keyword, name in TRANSLATED]
     rules += [(keyword, label, score, wording.replace("{n}", name))
               for score, wording in WORDINGS for label, keyword, name in names + (PLAIN_NAMES if score > 0.9 else [])]
     return [(k, rank, label, score, f"(?<![0-9a-z]){_spaced(pattern)}(?![0-9a-z])") for rank, (k, label, score, pattern) in enumerate(rules)]

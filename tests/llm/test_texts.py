@@ -85,6 +85,16 @@ def test_license_places(spark):
     assert found[5].labels == "bsd" and found[5].n_base == 0
 
 
+def test_license_names_in_other_languages(spark):
+    expected = {
+        "Ce projet est sous licence MIT.": "mit", "Bajo la licencia Apache 2.0": "apache", "Steht unter der MIT-Lizenz": "mit", "unter MIT Lizenz": "mit",
+        "Software mit Lizenz": "", "die BSD-Lizenz": "bsd", "la Licence publique g\u00e9n\u00e9rale GNU": "gpl", "licencia p\u00fablica de Mozilla": "mpl",
+        "Creative Commons Atribuci\u00f3n-NoComercial": "cc-by-nc", "Creative Commons Namensnennung 4.0": "cc-by", "WTFPL": "wtfpl",
+        "the PostgreSQL License": "postgresql", "OpenSSL license": "openssl", "Elastic License 2.0": "elastic", "Business Source License 1.1": "busl"}
+    found = {r.doc_id: r.labels for r in license_scan.scan_licenses(documents(spark, list(expected))).collect()}
+    assert [found[i] for i in sorted(found)] == list(expected.values())
+
+
 @pytest.mark.parametrize("with_end", ["", " and more"])
 def test_short_license_names_and_license_texts(spark, with_end):
     expected = {
