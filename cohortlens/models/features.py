@@ -18,7 +18,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import BooleanType, StringType
@@ -148,6 +148,8 @@ class FeatureSpec:
             encoder = OneHotEncoder(inputCols=[f"_level_{i}" for i in held], outputCols=[f"_hot_{i}" for i in held], dropLast=True)
             most = df.sparkSession.createDataFrame([tuple(len(self.levels[self.strings[i]]) for i in held)], ", ".join(f"_level_{i} int" for i in held))
             numbered = encoder.fit(most).transform(numbered)
+        # Without the hint the assembler reads a first row to learn the size, and fails where there is none.
+        numbered = VectorSizeHint(inputCol="_numbers", size=len(self.numerics), handleInvalid="optimistic").transform(numbered)
         vectors = VectorAssembler(inputCols=[*[f"_hot_{i}" for i in held], "_numbers"], outputCol=into).transform(numbered)
         return vectors.drop("_numbers", *[f"{kind}_{i}" for i in range(len(self.strings)) for kind in ("_level", "_hot")])
 

@@ -31,11 +31,12 @@ def account_stream_ingest(spark: SparkSession, landing_dir: str, out_dir: str, s
 
 
 def streaming_cohort_profit(spark: SparkSession, landing_dir: str, out_dir: str, schema=None) -> DataFrame:
+    """Running defaults and profit per month and cohort, each record counted once."""
     schema = _schema(spark, landing_dir, schema)
     stream = jobs.file_stream(spark, landing_dir, schema)
-    jobs.run_until_drained(jobs.running_cohort_profit(stream), jobs.overwrite_handler(f"{out_dir}/result"),
-                           f"{out_dir}/_checkpoint", output_mode="complete")
-    return spark.read.parquet(f"{out_dir}/result")
+    handler = jobs.cohort_profit_handler(f"{out_dir}/counted", f"{out_dir}/sums")
+    jobs.run_until_drained(stream, handler, f"{out_dir}/_checkpoint")
+    return jobs.cohort_profit(spark.read.parquet(f"{out_dir}/sums"))
 
 
 def late_record_quarantine(spark: SparkSession, landing_dir: str, out_dir: str, schema=None) -> DataFrame:
@@ -54,19 +55,18 @@ def streaming_score_monitor(spark: SparkSession, landing_dir: str, data_dir: str
                             schema=None) -> DataFrame:
     """Score quality per scorer and record month while scores (and rescores) arrive."""
     schema = _schema(spark, landing_dir, schema)
-    records = (tables.card_months(spark, data_dir).select("record_id", "month", "default_next")
-               .dropDuplicates(["record_id"]))
+    records = tables.card_months(spark, data_dir).select("record_id", "month", "default_next")
     stream = jobs.file_stream(spark, landing_dir, schema)
-    handler = jobs.score_monitor_handler(f"{out_dir}/current_scores", f"{out_dir}/result", records)
+    handler = jobs.score_monitor_handler(f"{out_dir}/scores", f"{out_dir}/changes", records)
     jobs.run_until_drained(stream, handler, f"{out_dir}/_checkpoint")
-    return spark.read.parquet(f"{out_dir}/result")
+    return jobs.score_monitor(spark.read.parquet(f"{out_dir}/changes"))
 
 
 def feed_stream_load(spark: SparkSession, landing_dir: str, out_dir: str, schema=None) -> DataFrame:
-    """Typed rows of streamed upload files (one landed file per upload file)."""
+    """Typed rows of streamed upload files, which may land in several parts."""
     schema = _schema(spark, landing_dir, schema)
     stream = jobs.file_stream(spark, landing_dir, schema)
-    handler = jobs.feed_handler(f"{out_dir}/typed", f"{out_dir}/quarantine")
+    handler = jobs.feed_handler(f"{out_dir}/typed", f"{out_dir}/quarantine", f"{out_dir}/headers")
     jobs.run_until_drained(stream, handler, f"{out_dir}/_checkpoint")
     return spark.read.parquet(f"{out_dir}/typed").select(
         "line_id", "user_id", "month", "default_next", "statement_balance", "profit_true", "split")
@@ -78,7 +78,7 @@ def stream_score_accounts(spark: SparkSession, landing_dir: str, data_dir: str,
     schema = _schema(spark, landing_dir, schema)
     stats = cleaning_stats(spark, data_dir, stats_path)
     model = forest_model(spark, data_dir)
-    stream = jobs.file_stream(spark, landing_dir, schema).dropDuplicates(["record_id"])
+    stream = jobs.file_stream(spark, landing_dir, schema)
     handler = jobs.scoring_handler(f"{out_dir}/scores", stats, user_dimension(spark, data_dir), model)
     jobs.run_until_drained(stream, handler, f"{out_dir}/_checkpoint")
     return spark.read.parquet(f"{out_dir}/scores").select("record_id", "split", "p_hat")

@@ -18,14 +18,14 @@ def merge_account_batches(spark: SparkSession, table_path: str, batches: list[Da
     """Merge account-month batches: the latest load per (user, month) wins."""
     for batch in batches:
         merge_batch(spark, table_path, batch, ACCOUNT_KEY, ACCOUNT_ORDER, partition_col="month")
-    return read_merged(spark, table_path, batches[0].columns)
+    return read_merged(spark, table_path, batches[0].columns, ACCOUNT_KEY, ACCOUNT_ORDER)
 
 
 def merge_user_batches(spark: SparkSession, table_path: str, batches: list[DataFrame]) -> DataFrame:
     """Merge user-export batches: the lowest record_seq per user wins."""
     for batch in batches:
         merge_batch(spark, table_path, batch, USER_KEY, USER_ORDER, lowest=True)
-    return read_merged(spark, table_path, batches[0].columns)
+    return read_merged(spark, table_path, batches[0].columns, USER_KEY, USER_ORDER, lowest=True)
 
 
 def account_month_upsert(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:

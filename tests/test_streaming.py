@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.plans import streams
-from cohortlens.sources import tables
+from cohortlens.plans import models, streams
+from cohortlens.sources import csv_feed, tables
 from cohortlens.streaming import jobs
 
 from .compare import assert_same_rows
@@ -65,7 +65,6 @@ def test_score_monitor_replaces_rescored(spark, sf_small, tmp_path):
 
 
 def test_feed_stream_equals_batch_load(spark, sf_small, tmp_path):
-    from cohortlens.sources import csv_feed
     lines = tables.feed_lines(spark, sf_small)
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     files = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
@@ -87,3 +86,64 @@ def test_replayed_batch_keeps_its_counts(spark, tmp_path):
         handle(batches[number], number)
     assert sorted(r.record_id for r in spark.read.parquet(table).collect()) == [1, 2, 3]
     assert {(r.batch_id, r.n_rows, r.n_dropped) for r in spark.read.parquet(counts).collect()} == {(0, 3, 1), (1, 2, 1)}
+
+
+def test_feed_file_landing_in_parts_loads_like_one(spark, sf_small, tmp_path):
+    """Later parts of an upload have no header; a part that is delivered again adds nothing."""
+    lines = tables.feed_lines(spark, sf_small)
+    # Made-up lines with too few fields, in both parts of both files.
+    broken = lines.where(F.col("line_no").isin(30, 45)).withColumns({"line_id": F.col("line_id") + 10**9, "text": F.lit("7;3")})
+    lines = lines.unionByName(broken)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    parts = [lines.where(F.col("line_no") <= 40), lines.where(F.col("line_no") > 40)]
+    _append(parts[:1], landing)
+    streams.feed_stream_load(spark, landing, out, lines.schema)
+    _append(parts[1:] + parts[:1], landing)
+    got = streams.feed_stream_load(spark, landing, out, lines.schema)
+    classified = csv_feed.classify_lines(lines)
+    want = csv_feed.typed_rows(classified).select(*got.columns)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    bad = spark.read.parquet(f"{out}/quarantine").select("line_id", "reason").collect()
+    assert len(bad) >= 4
+    assert sorted(map(tuple, bad)) == sorted(map(tuple, csv_feed.quarantine(classified).select("line_id", "reason").collect()))
+
+
+def _monitor_rows(spark, changes):
+    return {(r.model_name, r.month): (r.n, r.brier, r.mean_p_hat, r.default_rate)
+            for r in jobs.score_monitor(spark.read.parquet(changes)).collect()}
+
+
+def test_score_monitor_takes_replaced_scores_back(spark, tmp_path):
+    """Rescored, withdrawn, late and unmatched scores, and a batch that is run twice."""
+    scores, changes = str(tmp_path / "scores"), str(tmp_path / "changes")
+    records = spark.createDataFrame([(1, 1.0, 1), (1, 1.0, 1), (2, 1.0, 0), (3, 2.0, 0)],
+                                    "record_id long, month double, default_next int")
+    handle = jobs.score_monitor_handler(scores, changes, records)
+
+    def run(number, *rows):
+        handle(spark.createDataFrame(rows, "record_id long, model_name string, p_hat double, scored_at int"), number)
+
+    run(0, (1, "m", 0.5, 10), (2, "m", 0.3, 10), (3, "m", 0.1, 10), (9, "m", 0.9, 10))
+    assert _monitor_rows(spark, changes)["m", 1] == pytest.approx((2, (0.25 + 0.09) / 2, 0.4, 0.5))
+    for _ in range(2):   # the second run replays the batch
+        run(1, (1, "m", 1.0, 20), (3, "m", None, 20), (2, "m", 0.8, 5))
+        assert _monitor_rows(spark, changes) == {("m", 1): pytest.approx((2, 0.045, 0.65, 0.5))}
+    run(2, (1, "m", 0.0, 15), (3, "m", 0.2, 30))
+    assert _monitor_rows(spark, changes) == {("m", 1): pytest.approx((2, 0.045, 0.65, 0.5)),
+                                             ("m", 2): pytest.approx((1, 0.04, 0.2, 0.0))}
+
+
+def test_stream_scores_each_record_once(spark, sf_small, tmp_path):
+    """Records delivered again, in the same or a later run, keep one score: that of the saved model."""
+    raw = tables.card_months(spark, sf_small)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    stats = str(tmp_path / "stats")
+    parts = _land_in_slices(raw, "ingest_ts", landing, n=2)
+    _append(parts[:1], landing)
+    streams.stream_score_accounts(spark, landing, sf_small, out, stats, raw.schema)
+    _append(parts, landing)
+    got = {r.record_id: r.p_hat for r in
+           streams.stream_score_accounts(spark, landing, sf_small, out, stats, raw.schema).collect()}
+    want = {r.record_id: r.p_hat for r in models.score_rows(spark, sf_small).collect()}
+    assert len(got) == raw.select("record_id").distinct().count()
+    assert all(got[record] == pytest.approx(p_hat) for record, p_hat in want.items())
