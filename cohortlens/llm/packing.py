@@ -33,7 +33,7 @@ GROUP_PIECES = 8_192
 # Branches looked at for one sequence; after these, the best filling found so far is taken.
 SEARCH_STEPS = 2_000
 # Characters split at a time, new words tokenized at a time, and words whose tokens a worker remembers.
-BATCH_CHARS, BATCH_WORDS, KNOWN_WORDS = 2_000_000, 5_000, 200_000
+BATCH_CHARS, BATCH_WORDS, KNOWN_WORDS = 2_000_000, 5_000, 400_000
 
 
 class WordTokens:
@@ -45,15 +45,17 @@ class WordTokens:
     """
 
     def __init__(self, path: str):
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.tokenizer, self.known, self.older = Tokenizer.from_file(path), {}, {}
 
     def ids(self, texts: pa.Array) -> list[np.ndarray]:
         low = pc.replace_substring_regex(pc.ascii_lower(texts), r"([\p{L}\p{N}])([.,;:!?]+)(\s)", r"\1 \2\3")
         words = pc.ascii_split_whitespace(pc.cast(low, pa.large_string()))
         flat = words.flatten().dictionary_encode()
         distinct = flat.dictionary.to_pylist()
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {}
+        if len(self.known) > KNOWN_WORDS // 2:
+            # Words seen again move back to the newer half, so only the rarer ones are forgotten.
+            self.older, self.known = self.known, {}
+        self.known.update((w, self.older[w]) for w in distinct if w in self.older)
         new = [w for w in distinct if w not in self.known]
         for start in range(0, len(new), BATCH_WORDS):
             part = new[start:start + BATCH_WORDS]
@@ -76,6 +78,7 @@ class WordTokens:
 @cache
 def _word_tokens(path: str) -> WordTokens:
     """One for each Python worker, so that its later tasks know the words of earlier ones."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"   # a task has one core; more threads only wait for each other
     return WordTokens(path)
 
 
