@@ -30,11 +30,15 @@ SCORE_KEY = [RECORD_KEY, "model_name"]
 EXACT = "decimal(28,18)"
 # Days after the month end after which a record is quarantined as late.
 LATE_AFTER_DAYS = 45.0
+# Landed bytes that one micro-batch takes: each batch looks up earlier rows, so their number follows the data's size.
+BATCH_BYTES = 1 << 30
+# Folders that a batch of upload lines is stored in, by the upload's name.
+FILE_GROUPS, FILE_GROUP = 16, "file_group"
 
 
-def file_stream(spark: SparkSession, landing_dir: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files of a landing folder, oldest first, a few files per batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+def file_stream(spark: SparkSession, landing_dir: str, schema, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
+    """Parquet files of a landing folder, oldest first; a batch takes files up to a size, however many they are."""
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
             .parquet(landing_dir))
 
 
@@ -196,15 +200,19 @@ def feed_handler(typed_path: str, quarantine_path: str, headers_path: str) -> Ca
         store_batch(headers, headers_path, batch_id)
         headers = spark.read.parquet(headers_path).where(F.col(BATCH) <= batch_id).drop(BATCH)
 
-        files = lines.select("file_name").distinct()
+        def store(rows: DataFrame, path: str) -> None:
+            store_batch(rows.withColumn(FILE_GROUP, group).repartition(FILE_GROUP), path, batch_id, FILE_GROUP)
+
+        group = F.pmod(F.xxhash64("file_name"), F.lit(FILE_GROUPS)).cast("int")
+        files = lines.select("file_name", group.alias(FILE_GROUP)).distinct()
         for path in (typed_path, quarantine_path):
             stored = earlier_rows(spark, path, batch_id)
             if stored is not None:
-                seen = stored.join(files, on="file_name", how="left_semi").select("line_id")
+                seen = stored.join(files, on=[FILE_GROUP, "file_name"], how="left_semi").select("line_id")
                 lines = lines.join(seen, on="line_id", how="left_anti")
         classified = csv_feed.classify_lines(lines, headers).persist()
-        store_batch(csv_feed.typed_rows(classified, "file_name"), typed_path, batch_id, "file_name")
-        store_batch(csv_feed.quarantine(classified), quarantine_path, batch_id, "file_name")
+        store(csv_feed.typed_rows(classified, "file_name"), typed_path)
+        store(csv_feed.quarantine(classified), quarantine_path)
         classified.unpersist()
         arrived.unpersist()
     return handle

@@ -147,3 +147,18 @@ def test_stream_scores_each_record_once(spark, sf_small, tmp_path):
     want = {r.record_id: r.p_hat for r in models.score_rows(spark, sf_small).collect()}
     assert len(got) == raw.select("record_id").distinct().count()
     assert all(got[record] == pytest.approx(p_hat) for record, p_hat in want.items())
+
+
+def test_many_landed_files_make_one_batch(spark, sf_small, tmp_path):
+    """Batches follow the landed size, so many small uploads don't each pay for a batch and a folder."""
+    first = tables.feed_lines(spark, sf_small).where(F.col("line_no") <= 5)
+    # Made-up uploads: the first lines of the stored ones under other names, and a line with too few fields each.
+    uploads = first.crossJoin(spark.range(10).withColumnRenamed("id", "copy"))
+    lines = uploads.select((F.col("line_id") * 10 + F.col("copy")).alias("line_id"), F.concat("file_name", F.col("copy").cast("string")).alias("file_name"),
+                           "line_no", F.when(F.col("line_no") == 5, "7;3").otherwise(F.col("text")).alias("text"))
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    lines.repartition(20, "file_name").write.parquet(landing)
+    streams.feed_stream_load(spark, landing, out, lines.schema)
+    bad = spark.read.parquet(f"{out}/quarantine")
+    assert bad.count() >= 10 and bad.select("batch_id").distinct().count() == 1
+    assert bad.select("file_group").distinct().count() <= jobs.FILE_GROUPS
