@@ -52,3 +52,23 @@ def test_forest_keeps_no_weights_per_row(table):
     held = trees._dealt(blocks, layout, 2)
     assert all(sum(c.nbytes for c in codes) == 3 * n for _, _, codes, n in held.collect())
     assert trees.fit_forest(blocks, layout, 5, 2, 50, 9).to_json() == trees.fit_forest(blocks, layout, 5, 2, 50, 9).to_json()
+
+
+def test_forest_counts_each_column_once_for_all_its_levels():
+    """Columns with few levels share a pass, and the sums are those of counting the rows one by one."""
+    draw, n, positive = np.random.default_rng(8), 3000, 700
+    layout = trees.Layout([3, 4, 300], [[0.0, 1.0]])
+    assert layout.groups == [[0, 1], [2], [3]]
+    codes = layout.codes([draw.integers(0, 4, n), draw.integers(0, 5, n), draw.integers(0, 301, n), draw.normal(size=n)])
+    tree = trees.Tree.rooted(2)
+    tree.split(0, 1, 0, 1.0, 0.1, 0.2)
+    tried = np.array([[0, 2, 4, 307], [5, 6, 100, 307]])
+    sums = trees._tree_sums(layout, [(7, codes, layout.labelled(codes, positive), n)], tree, 1, tried, 3, 0)
+    times, expected = trees._times_drawn(3, 0, 7, n), np.zeros(sums.shape)
+    for row in range(n):
+        node = int(codes[0][row] == 1)
+        for i, feature in enumerate(tried[node]):
+            held = codes[layout.column[feature]][row]
+            at = held if layout.level[feature] < 0 else int(held == layout.level[feature])
+            expected[node, i, :, at] += times[row], times[row] * (row < positive)
+    assert times.mean() == pytest.approx(1, abs=0.1) and (sums == expected).all()
