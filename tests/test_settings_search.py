@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from cohortlens.models import search
+from cohortlens.models import counts, search, training
 
 
 def plain_tree(bins, slopes, curves, depth, min_leaf, rows):
@@ -53,3 +53,25 @@ def test_search_prefers_settings_that_can_learn(spark):
     assert search.search_settings(data, [setting], 3, 1) == pytest.approx([good])
     assert 0.8 < search.search_settings(data, [setting], 3, 1, max_rows=450)[0] != good
     assert search.search_settings(data.where("label = 1"), [setting], 3, 1) == [0.5]
+
+
+def test_columns_are_counted_together():
+    """Ten yes/no columns take one count, and every column's sums are those of counting it alone."""
+    draw, widths = np.random.default_rng(2), [2] * 10 + [32, 32, 5000]
+    codes, node, slopes = [draw.integers(0, w, 700) for w in widths], draw.integers(0, 5, 700), draw.normal(size=700)
+    groups = counts.column_groups(widths)
+    assert groups == [list(range(10)), [10, 11], [12]]
+    found = counts.column_sums(counts.group_sums(codes, widths, groups, node, 4, [None, slopes]), widths, groups)
+    used = node < 4
+    for code, part in zip(codes, np.split(found, np.cumsum(widths)[:-1], 2)):
+        want = np.zeros((2, 4, part.shape[2]))
+        np.add.at(want, (0, node[used], code[used]), 1)
+        np.add.at(want, (1, node[used], code[used]), slopes[used])
+        assert np.allclose(part, want)
+
+
+def test_folds_of_the_searched_rows_are_balanced(spark):
+    rows = spark.createDataFrame([(i, int(i % 7 == 0)) for i in range(5000)], "record_id bigint, default_next int")
+    folded = training.stratified_folds(search.sampled(rows, "record_id", 3, 1, max_rows=600)).toPandas()
+    sizes = folded.groupby(["default_next", "fold"]).size().unstack()
+    assert 450 < len(folded) < 750 and (sizes.max(axis=1) - sizes.min(axis=1)).max() <= 1
