@@ -72,3 +72,19 @@ def test_forest_counts_each_column_once_for_all_its_levels():
             at = held if layout.level[feature] < 0 else int(held == layout.level[feature])
             expected[node, i, :, at] += times[row], times[row] * (row < positive)
     assert times.mean() == pytest.approx(1, abs=0.1) and (sums == expected).all()
+
+
+def test_boosted_trees_count_the_smaller_side_of_each_split():
+    """What is left of the node above is the larger side, as if all rows had been counted."""
+    draw, n = np.random.default_rng(4), 2000
+    layout = trees.Layout([3, 4], [[0.0, 1.0]])
+    codes = layout.codes([draw.integers(0, 4, n), draw.integers(0, 5, n), draw.normal(size=n)])
+    slopes, above = draw.normal(size=n) / 10, draw.integers(0, 2, n)
+    node = 2 * above + (codes[2] > 1)
+    sizes = np.bincount(node, minlength=4)
+    counted = trees._smaller_sides([tuple(sizes[:2]), tuple(sizes[2:])])
+    held = counted[node] >= 0
+    assert 0 < held.sum() < n / 2
+    found = trees._slope_sums(layout, iter([([c[held] for c in codes], slopes[held], counted[node][held])]), 2)
+    both = trees._both_sides(trees._slope_sums(layout, iter([(codes, slopes, above)]), 2), found, counted)
+    assert np.allclose(both, trees._slope_sums(layout, iter([(codes, slopes, node)]), 4))
